@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import broadcast_if_small, distance_band_midpoint, ratio
-from farelens.operators.markets import adj_pax_miles, pax_miles
+from farelens.operators.markets import POP_MARKET_CTES, adj_pax_miles, pax_miles
+from farelens.operators.prepare import BASE_CTES
 from farelens.settings import DEFAULT_SETTINGS, Settings
 
 # A band table has one row per band; far fewer than this for any real distances.
@@ -153,3 +154,96 @@ def origin_distance_premium(population: DataFrame, settings: Settings = DEFAULT_
         F.col("bucket_adj_total_yield").alias("bucket_flight_yield"),
         ratio(ocb, F.col("bucket_adj_total_yield")).alias("origin_distance_premium"),
     )
+
+
+# Reference SQL (DuckDB).  ``DISTANCE_CTES`` reads ``mm`` (row, market and metro
+# metrics of a population, see ``farelens.operators.markets.POP_MARKET_CTES``) and
+# ends in ``dfinal``, one row per population row with every distance metric.
+DISTANCE_CTES = """
+dist AS (
+    SELECT mm.*, 200 * floor(nonstop_miles / 200) + 100 AS distance_bucket,
+           200 * floor(metro_distance / 200) + 100 AS metro_distance_bucket
+    FROM mm
+),
+bucket AS (
+    SELECT distance_bucket,
+           sum(revenue_day) / nullif(sum(pm), 0) AS bucket_yield,
+           sum(total_revenue_day) / nullif(sum(pm), 0) AS bucket_total_yield,
+           sum(total_revenue_day) / nullif(sum(am), 0) AS bucket_adj_total_yield
+    FROM dist GROUP BY distance_bucket
+),
+mbucket AS (
+    SELECT metro_distance_bucket,
+           sum(revenue_day) / nullif(sum(pm), 0) AS metro_bucket_yield,
+           sum(total_revenue_day) / nullif(sum(pm), 0) AS metro_bucket_total_yield,
+           sum(total_revenue_day) / nullif(sum(am), 0) AS metro_bucket_adj_total_yield
+    FROM dist WHERE metro_distance_bucket IS NOT NULL GROUP BY metro_distance_bucket
+),
+ocb AS (
+    SELECT origin, carrier, distance_bucket,
+           sum(total_revenue_day) / nullif(sum(am), 0) AS origin_bucket_flight_yield
+    FROM dist GROUP BY origin, carrier, distance_bucket
+),
+dd AS (
+    SELECT d.*, b.bucket_yield, b.bucket_total_yield, b.bucket_adj_total_yield,
+           mb.metro_bucket_yield, mb.metro_bucket_total_yield, mb.metro_bucket_adj_total_yield,
+           o.origin_bucket_flight_yield,
+           o.origin_bucket_flight_yield / nullif(b.bucket_adj_total_yield, 0) AS origin_distance_premium,
+           d.yield / nullif(b.bucket_yield, 0) AS distance_yield_premium,
+           d.total_yield / nullif(b.bucket_total_yield, 0) AS distance_total_yield_premium,
+           d.adj_total_yield / nullif(b.bucket_adj_total_yield, 0) AS distance_flight_yield_premium,
+           d.market_yield / nullif(b.bucket_yield, 0) AS market_distance_yield_premium,
+           d.market_total_yield / nullif(b.bucket_total_yield, 0) AS market_distance_total_yield_premium,
+           d.market_adj_total_yield / nullif(b.bucket_adj_total_yield, 0) AS market_distance_flight_yield_premium,
+           d.yield / nullif(mb.metro_bucket_yield, 0) AS metro_distance_yield_premium,
+           d.total_yield / nullif(mb.metro_bucket_total_yield, 0) AS metro_distance_total_yield_premium,
+           d.adj_total_yield / nullif(mb.metro_bucket_adj_total_yield, 0) AS metro_distance_flight_yield_premium,
+           d.metro_yield / nullif(mb.metro_bucket_yield, 0) AS metros_distance_yield_premium,
+           d.metro_total_yield / nullif(mb.metro_bucket_total_yield, 0) AS metros_distance_total_yield_premium,
+           d.metro_adj_total_yield / nullif(mb.metro_bucket_adj_total_yield, 0) AS metros_distance_flight_yield_premium
+    FROM dist d
+    JOIN bucket b ON d.distance_bucket = b.distance_bucket
+    LEFT JOIN mbucket mb ON d.metro_distance_bucket = mb.metro_distance_bucket
+    JOIN ocb o ON d.origin = o.origin AND d.carrier = o.carrier AND d.distance_bucket = o.distance_bucket
+),
+oap AS (
+    SELECT origin, carrier,
+           sum(coalesce(am * origin_distance_premium, 0)) / nullif(sum(am), 0) AS origin_average_premium
+    FROM dd GROUP BY origin, carrier
+),
+dfinal AS (
+    SELECT dd.*, dd.am * dd.origin_distance_premium / 1000 AS yield_miles, oap.origin_average_premium
+    FROM dd JOIN oap ON dd.origin = oap.origin AND dd.carrier = oap.carrier
+)"""
+
+DISTANCE_CTE_NAMES = ("dist", "bucket", "mbucket", "ocb", "dd", "oap", "dfinal")
+
+
+def _full(select: str) -> str:
+    return BASE_CTES + ",\npop AS (SELECT * FROM base)," + POP_MARKET_CTES + "," + DISTANCE_CTES + "\n" + select
+
+
+_KEY = "origin, dest, carrier, nonstop_miles"
+DISTANCE_BUCKET_SQL = _full("SELECT DISTINCT nonstop_miles, distance_bucket FROM dist")
+DISTANCE_BUCKET_YIELDS_SQL = _full("SELECT * FROM bucket")
+DISTANCE_PREMIUMS_SQL = _full(
+    f"SELECT {_KEY}, distance_bucket, distance_yield_premium, distance_total_yield_premium, "
+    "distance_flight_yield_premium, market_distance_yield_premium, market_distance_total_yield_premium, "
+    "market_distance_flight_yield_premium FROM dfinal"
+)
+METRO_DISTANCE_BUCKET_SQL = _full("SELECT origin_metro, dest_metro, metro_distance, "
+                                  "200 * floor(metro_distance / 200) + 100 AS metro_distance_bucket FROM xm")
+METRO_BUCKET_YIELDS_SQL = _full("SELECT * FROM mbucket")
+METRO_DISTANCE_PREMIUMS_SQL = _full(
+    f"SELECT {_KEY}, metro_distance_bucket, metro_distance_yield_premium, metro_distance_total_yield_premium, "
+    "metro_distance_flight_yield_premium, metros_distance_yield_premium, metros_distance_total_yield_premium, "
+    "metros_distance_flight_yield_premium FROM dfinal"
+)
+ORIGIN_DISTANCE_PREMIUM_SQL = _full(
+    "SELECT o.origin, o.carrier, o.distance_bucket, o.origin_bucket_flight_yield, "
+    "b.bucket_adj_total_yield AS bucket_flight_yield, "
+    "o.origin_bucket_flight_yield / nullif(b.bucket_adj_total_yield, 0) AS origin_distance_premium "
+    "FROM ocb o JOIN bucket b ON o.distance_bucket = b.distance_bucket"
+)
+YIELD_MILES_SQL = _full(f"SELECT {_KEY}, yield_miles FROM dfinal")
+ORIGIN_AVERAGE_PREMIUM_SQL = _full("SELECT * FROM oap")

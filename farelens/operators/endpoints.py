@@ -273,3 +273,5 @@ ENDPOINT_SHARE_PREMIUMS_SQL = (
     _FULL + "SELECT endpoint_kind, endpoint, carrier, " + ", ".join(SHARE_PREMIUMS) + " FROM ep"
 )
 ENDPOINT_EX_ULCC_SQL = _FULL + "SELECT endpoint_kind, endpoint, carrier, " + ", ".join(EX_ULCC) + " FROM ep"
+
+ENDPOINT_CTE_NAMES = ("ep_rows", "ep_c", "ep_e", "ep_c1", "ep_c2", "ep_e1", "ep_e2", "ep")

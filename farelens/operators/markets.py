@@ -29,7 +29,11 @@ def adj_pax_miles() -> Column:
 
 
 def additive_sums(prefix: str) -> dict[str, Column]:
-    """The six additive measures every group metric is a ratio of, as aggregates."""
+    """The additive measures every group metric is a ratio of, as aggregates.
+
+    Besides the daily sums, ``n`` and ``nm`` are the sampled passengers and
+    passenger-miles, from which distances are taken exactly.
+    """
     return {
         f"{prefix}p": F.sum("pax_day"),
         f"{prefix}a": F.sum("adj_pax_day"),
@@ -37,6 +41,8 @@ def additive_sums(prefix: str) -> dict[str, Column]:
         f"{prefix}t": F.sum("total_revenue_day"),
         f"{prefix}pm": F.sum(pax_miles()),
         f"{prefix}am": F.sum(adj_pax_miles()),
+        f"{prefix}n": F.sum("passengers"),
+        f"{prefix}nm": F.sum(F.col("passengers") * F.col("nonstop_miles")),
     }
 
 
@@ -93,7 +99,9 @@ def _metro_columns(p: str) -> dict[str, Column]:
     fare = ratio(F.col(f"{p}r"), F.col(f"{p}p"))
     total_fare = ratio(F.col(f"{p}t"), F.col(f"{p}p"))
     adj_fare = ratio(F.col(f"{p}t"), F.col(f"{p}a"))
-    distance = ratio(F.col(f"{p}pm"), F.col(f"{p}p"))
+    # Σ(P·m)/ΣP with the daily scaling cancelled: integer passenger sums keep the
+    # pair's distance exact, so it falls into the right band at a band edge.
+    distance = ratio(F.col(f"{p}nm"), F.col(f"{p}n"))
     return {
         "metro_pax_day": F.col(f"{p}p"),
         "metro_adj_pax_day": F.col(f"{p}a"),
@@ -250,7 +258,8 @@ csum AS (
 xsum AS (
     SELECT origin_metro, dest_metro, sum(pax_day) AS xp, sum(adj_pax_day) AS xa,
            sum(revenue_day) AS xr, sum(total_revenue_day) AS xt,
-           sum(pax_day * nonstop_miles) AS xpm
+           sum(pax_day * nonstop_miles) AS xpm,
+           sum(passengers) AS xn, sum(passengers * nonstop_miles) AS xnm
     FROM pop GROUP BY origin_metro, dest_metro
 ),
 cm AS (
@@ -266,7 +275,7 @@ xm0 AS (
            xr / nullif(xp, 0) AS metro_fare_pax,
            xt / nullif(xp, 0) AS metro_total_fare_pax,
            xt / nullif(xa, 0) AS metro_adj_fare_pax,
-           xpm / nullif(xp, 0) AS metro_distance
+           xnm / nullif(xn, 0) AS metro_distance
     FROM xsum
 ),
 xm AS (
@@ -348,3 +357,5 @@ CARRIER_SYSTEM_PROFILE_SQL = _full(
        sum(total_revenue_day) / nullif(sum(pax_day * nonstop_miles), 0) AS total_yield
 FROM pop GROUP BY carrier"""
 )
+
+MARKET_CTE_NAMES = ("rowf", "rowy", "msum", "csum", "xsum", "cm", "xm0", "xm", "mm0", "mm")

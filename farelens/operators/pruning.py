@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import materialize, ratio
 from farelens.operators.markets import PAIR, by_pair
-from farelens.operators.prepare import KEY
+from farelens.operators.prepare import BASE_CTES, KEY
 from farelens.settings import DEFAULT_SETTINGS, PruningFloors, Settings
 
 
@@ -275,8 +275,6 @@ trace AS (
 
 
 def _with_pruning(select: str) -> str:
-    from farelens.operators.prepare import BASE_CTES
-
     return BASE_CTES + ",\npop AS (SELECT * FROM base),\n" + PRUNING_CTES + "\n" + select
 
 

@@ -145,3 +145,137 @@ def report_row_set(full_rows: DataFrame, pruned_population: DataFrame, pruned_ro
             F.coalesce(F.col("has_pruned_values"), F.lit(False)).alias("has_pruned_values"),
         )
     )
+
+
+# Reference SQL (DuckDB): both populations enriched side by side.  The pruned
+# population's CTEs are the full population's, renamed with ``p_`` and reading the
+# pruned rows.
+def _reference_sql():
+    from farelens.functions.sqltext import retarget
+    from farelens.operators.distance import DISTANCE_CTE_NAMES, DISTANCE_CTES
+    from farelens.operators.endpoints import ENDPOINT_CTE_NAMES, ENDPOINT_CTES
+    from farelens.operators.markets import MARKET_CTE_NAMES, POP_MARKET_CTES
+    from farelens.operators.prepare import BASE_CTES
+    from farelens.operators.pruning import PRUNING_CTES
+    from farelens.operators.quality import FLOW_CTES
+
+    metric_names = MARKET_CTE_NAMES + DISTANCE_CTE_NAMES + ENDPOINT_CTE_NAMES
+    full_metrics = POP_MARKET_CTES + "," + DISTANCE_CTES + "," + ENDPOINT_CTES
+    pruned_metrics = retarget(full_metrics, metric_names, "p_", {"pop": "pruned"})
+    rows = """
+full_rows AS (
+    SELECT f.*,
+           eo.endpoint_pax_day AS origin_pax_day, eo.pax_day AS origin_carrier_pax_day,
+           eo.endpoint_share AS origin_share,
+           eo.total_yield_premium AS origin_total_yield_premium,
+           eo.flight_yield_premium AS origin_flight_yield_premium,
+           eo.ex_ulcc_total_yield_premium AS origin_ex_ulcc_total_yield_premium,
+           eo.ex_ulcc_flight_yield_premium AS origin_ex_ulcc_flight_yield_premium,
+           eom.endpoint_pax_day AS origin_metro_pax_day, eom.endpoint_share AS origin_metro_share,
+           eom.total_yield_premium AS origin_metro_total_yield_premium,
+           eom.flight_yield_premium AS origin_metro_flight_yield_premium,
+           eom.ex_ulcc_total_yield_premium AS origin_metro_ex_ulcc_total_yield_premium,
+           eom.ex_ulcc_flight_yield_premium AS origin_metro_ex_ulcc_flight_yield_premium,
+           eom.endpoint_total_yield AS origin_metro_total_yield,
+           edm.endpoint_total_yield AS dest_metro_total_yield
+    FROM dfinal f
+    JOIN ep eo ON eo.endpoint_kind = 'origin' AND eo.endpoint = f.origin AND eo.carrier = f.carrier
+    JOIN ep eom ON eom.endpoint_kind = 'origin_metro' AND eom.endpoint = f.origin_metro AND eom.carrier = f.carrier
+    JOIN ep edm ON edm.endpoint_kind = 'dest_metro' AND edm.endpoint = f.dest_metro AND edm.carrier = f.carrier
+    WHERE f.metro_share >= 0.01 AND f.pax_day >= 1 AND f.metro_pax_day >= 10
+)"""
+    pruned_rows = retarget(rows, ("full_rows", "dfinal", "ep"), "", {"full_rows": "pruned_rows",
+                                                                      "dfinal": "p_dfinal", "ep": "p_ep"})
+    flow = retarget(FLOW_CTES.replace("WITH valid", "valid", 1), ("valid",), "flow_", {})
+    ctes = (
+        BASE_CTES + ",\npop AS (SELECT * FROM base),\n" + PRUNING_CTES + ",\n" + full_metrics + ",\n"
+        + pruned_metrics + "," + rows + "," + pruned_rows + ",\n" + flow.strip() + "\n"
+    )
+    key = "f.origin, f.dest, f.carrier, f.nonstop_miles"
+    full_cols = [c for _, c, pop in REPORT_COLUMNS if pop == FULL and c not in KEY]
+    pruned_cols = [c for _, c, pop in REPORT_COLUMNS if pop == PRUNED]
+    blend_select = ", ".join([key] + [f"f.{c}" for c in full_cols] + [f"p.{c}" for c in pruned_cols])
+    blended = (
+        ",\nblended AS (SELECT " + blend_select + " FROM full_rows f LEFT JOIN pruned_rows p"
+        " ON f.origin = p.origin AND f.dest = p.dest AND f.carrier = p.carrier"
+        " AND f.nonstop_miles = p.nonstop_miles)\n"
+    )
+    ctes = ctes.rstrip() + blended
+    order = "origin_metro, dest_metro, carrier, origin, dest, nonstop_miles"
+    labels = ", ".join(f'{c} AS "{label}"' for label, c, _ in REPORT_COLUMNS)
+    return {
+        "two_population_blend": ctes + "SELECT * FROM blended",
+        "report_columns": ctes + f"SELECT {labels} FROM blended",
+        "market_report": ctes
+        + f'SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS "{POSITION_LABEL}", {labels} FROM blended',
+        "report_thresholds": ctes
+        + "SELECT origin, dest, carrier, nonstop_miles, metro_share, pax_day, metro_pax_day FROM full_rows",
+        "report_order": ctes
+        + f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS report_position, "
+        "origin_metro, dest_metro, origin, dest, carrier, nonstop_miles FROM full_rows",
+        "report_row_set": ctes
+        + """SELECT f.origin, f.dest, f.carrier, f.nonstop_miles,
+       pr.origin IS NOT NULL AS in_pruned, prr.origin IS NOT NULL AS has_pruned_values
+FROM full_rows f
+LEFT JOIN pruned pr ON f.origin = pr.origin AND f.dest = pr.dest AND f.carrier = pr.carrier
+     AND f.nonstop_miles = pr.nonstop_miles
+LEFT JOIN pruned_rows prr ON f.origin = prr.origin AND f.dest = prr.dest AND f.carrier = prr.carrier
+     AND f.nonstop_miles = prr.nonstop_miles""",
+        "pruned_market_premiums": ctes
+        + "SELECT origin, dest, carrier, nonstop_miles, total_yield, market_total_yield, market_share, "
+        "market_total_fare_premium, market_total_flight_premium FROM p_mm",
+        "pruned_metro_premiums": ctes
+        + """SELECT m.origin, m.dest, m.carrier, m.nonstop_miles, m.carrier_metro_total_yield, m.metro_total_yield,
+       m.metro_total_fare_premium, m.metro_total_flight_premium,
+       a.endpoint_total_yield AS origin_metro_total_yield, b.endpoint_total_yield AS dest_metro_total_yield
+FROM p_mm m
+JOIN p_ep a ON a.endpoint_kind = 'origin_metro' AND a.endpoint = m.origin_metro AND a.carrier = m.carrier
+JOIN p_ep b ON b.endpoint_kind = 'dest_metro' AND b.endpoint = m.dest_metro AND b.carrier = m.carrier""",
+        "pruned_origin_premiums": ctes
+        + """SELECT m.origin, m.dest, m.carrier, m.nonstop_miles,
+       a.total_yield_premium AS origin_total_yield_premium, a.flight_yield_premium AS origin_flight_yield_premium,
+       a.ex_ulcc_total_yield_premium AS origin_ex_ulcc_total_yield_premium,
+       a.ex_ulcc_flight_yield_premium AS origin_ex_ulcc_flight_yield_premium,
+       b.total_yield_premium AS origin_metro_total_yield_premium,
+       b.flight_yield_premium AS origin_metro_flight_yield_premium,
+       b.ex_ulcc_total_yield_premium AS origin_metro_ex_ulcc_total_yield_premium,
+       b.ex_ulcc_flight_yield_premium AS origin_metro_ex_ulcc_flight_yield_premium
+FROM pruned m
+JOIN p_ep a ON a.endpoint_kind = 'origin' AND a.endpoint = m.origin AND a.carrier = m.carrier
+JOIN p_ep b ON b.endpoint_kind = 'origin_metro' AND b.endpoint = m.origin_metro AND b.carrier = m.carrier""",
+        "pruned_distance_premiums": ctes
+        + "SELECT origin, dest, carrier, nonstop_miles, bucket_total_yield, distance_total_yield_premium, "
+        "distance_flight_yield_premium, market_distance_total_yield_premium, origin_distance_premium, "
+        "origin_average_premium, metro_bucket_total_yield, metro_distance_total_yield_premium, "
+        "metro_distance_flight_yield_premium, metros_distance_total_yield_premium FROM p_dfinal",
+        "run_population_counts": ctes
+        + """SELECT
+    (SELECT count(*) FROM market_tickets) AS tickets,
+    (SELECT count(*) FROM market_tickets WHERE ticket_carrier IN ('--', '99')) AS invalid_carrier_rows,
+    (SELECT count(*) FROM valid WHERE origin IS NULL OR dest IS NULL OR nonstop_miles IS NULL) AS null_key_rows,
+    (SELECT analysis_days FROM analysis) AS analysis_days,
+    (SELECT count(*) FROM base) AS base_rows,
+    (SELECT count(*) FROM (SELECT DISTINCT origin, dest FROM base)) AS markets,
+    (SELECT count(*) FROM r0) AS after_row_floor,
+    (SELECT CAST(max(round) AS INTEGER) FROM trace) AS pruning_rounds,
+    (SELECT count(*) FROM pruned) AS pruned_rows,
+    (SELECT count(*) FROM full_rows) AS report_rows,
+    (SELECT count(*) FROM full_rows f JOIN pruned_rows p ON f.origin = p.origin AND f.dest = p.dest
+        AND f.carrier = p.carrier AND f.nonstop_miles = p.nonstop_miles) AS report_rows_pruned,
+    (SELECT count(*) FROM fflagged) AS flow_pairs,
+    (SELECT count(*) FROM fflagged WHERE flagged) AS flagged_flow_pairs""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
+TWO_POPULATION_BLEND_SQL = REFERENCE_SQL["two_population_blend"]
+REPORT_COLUMNS_SQL = REFERENCE_SQL["report_columns"]
+MARKET_REPORT_SQL = REFERENCE_SQL["market_report"]
+REPORT_THRESHOLDS_SQL = REFERENCE_SQL["report_thresholds"]
+REPORT_ORDER_SQL = REFERENCE_SQL["report_order"]
+REPORT_ROW_SET_SQL = REFERENCE_SQL["report_row_set"]
+PRUNED_MARKET_PREMIUMS_SQL = REFERENCE_SQL["pruned_market_premiums"]
+PRUNED_METRO_PREMIUMS_SQL = REFERENCE_SQL["pruned_metro_premiums"]
+PRUNED_ORIGIN_PREMIUMS_SQL = REFERENCE_SQL["pruned_origin_premiums"]
+PRUNED_DISTANCE_PREMIUMS_SQL = REFERENCE_SQL["pruned_distance_premiums"]
+RUN_POPULATION_COUNTS_SQL = REFERENCE_SQL["run_population_counts"]

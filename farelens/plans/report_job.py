@@ -151,7 +151,7 @@ class ReportJob:
         run = self.pruning_run
         pruned_rows = run.trace[-1][1]
         report_rows = self.report_rows.count()
-        report_rows_pruned = self.pruned_report_rows.count()
+        report_rows_pruned = self.row_set().where(F.col("has_pruned_values")).count()
         flags = quality.flow_imbalance(
             quality.flow_pairs(valid_carriers(self.tickets, self.settings), self.settings), self.settings
         )
@@ -225,3 +225,41 @@ def quarterly_carrier_shares(
         total_fare.alias("total_fare_pax"),
         ratio(total_fare, ratio(F.col("__mt"), F.col("market_pax_day"))).alias("market_total_fare_premium"),
     )
+
+
+# Reference SQL (DuckDB) over the stored tables.
+QUARTERLY_CARRIER_SHARES_SQL = """
+WITH valid AS (
+    SELECT * FROM market_tickets
+    WHERE (ticket_carrier IS NULL OR ticket_carrier NOT IN ('--', '99'))
+      AND origin IS NOT NULL AND dest IS NOT NULL AND nonstop_miles IS NOT NULL
+),
+q AS (
+    SELECT year, quarter, origin, dest, ticket_carrier AS carrier, nonstop_miles,
+           sum(coalesce(CAST(passengers AS BIGINT), 0)) AS passengers,
+           coalesce(sum(CAST(market_fare AS DECIMAL(18, 2))), 0) AS market_fare
+    FROM valid GROUP BY ALL
+),
+qd AS (
+    SELECT *, date_diff('day', make_date(year, quarter * 3 - 2, 1),
+                        CAST(make_date(year, quarter * 3 - 2, 1) + INTERVAL 3 MONTH AS DATE)) AS days
+    FROM q
+),
+r AS (
+    SELECT qd.*, CAST(passengers AS DOUBLE) * 10 / days AS pax_day,
+           CAST(market_fare AS DOUBLE) * 10 / days AS revenue_day,
+           coalesce(cp.ancillary_fee, 7) AS fee
+    FROM qd LEFT JOIN carrier_profiles cp ON qd.carrier = cp.carrier
+),
+t AS (
+    SELECT *, revenue_day + fee * pax_day AS total_revenue_day,
+           sum(pax_day) OVER (PARTITION BY year, quarter, origin, dest) AS market_pax_day,
+           sum(revenue_day + fee * pax_day) OVER (PARTITION BY year, quarter, origin, dest) AS market_total
+    FROM r
+)
+SELECT year, quarter, origin, dest, carrier, nonstop_miles, pax_day, market_pax_day,
+       pax_day / nullif(market_pax_day, 0) AS market_share,
+       total_revenue_day / nullif(pax_day, 0) AS total_fare_pax,
+       (total_revenue_day / nullif(pax_day, 0)) / nullif(market_total / nullif(market_pax_day, 0), 0)
+           AS market_total_fare_premium
+FROM t"""
