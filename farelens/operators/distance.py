@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions import broadcast_if_small, distance_band_midpoint, ratio
+from farelens.functions import broadcast_if_small, distance_band_midpoint, materialize, ratio
 from farelens.operators.markets import POP_MARKET_CTES, adj_pax_miles, pax_miles
 from farelens.operators.prepare import BASE_CTES
 from farelens.settings import DEFAULT_SETTINGS, Settings
@@ -62,17 +62,47 @@ def with_metro_distance_bucket(df: DataFrame, settings: Settings = DEFAULT_SETTI
     )
 
 
+def _band_slice(bands: DataFrame, band_col: str, prefix: str, small: bool) -> DataFrame:
+    part = bands.where(F.col("band_kind") == band_col).select(
+        F.col("band").alias(band_col),
+        F.col("band_yield").alias(f"{prefix}_yield"),
+        F.col("band_total_yield").alias(f"{prefix}_total_yield"),
+        F.col("band_adj_total_yield").alias(f"{prefix}_adj_total_yield"),
+    )
+    return F.broadcast(part) if small else part
+
+
+def band_benchmarks(banded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distance-band and metro-band benchmark tables of a banded population.
+
+    Both come from one small table (one row per band and kind), written to the
+    checkpoint folder and counted once; they are broadcast when within
+    ``BAND_BROADCAST_MAX_ROWS``, which any real distances are by far.
+    """
+    kinds = [
+        band_yields(banded, band_col, "band").select(
+            F.lit(band_col).alias("band_kind"), F.col(band_col).alias("band"), "band_yield",
+            "band_total_yield", "band_adj_total_yield",
+        )
+        for band_col in ("distance_bucket", "metro_distance_bucket")
+    ]
+    bands = materialize(kinds[0].unionByName(kinds[1]))
+    small = bands.limit(BAND_BROADCAST_MAX_ROWS + 1).count() <= BAND_BROADCAST_MAX_ROWS
+    return (
+        _band_slice(bands, "distance_bucket", "bucket", small),
+        _band_slice(bands, "metro_distance_bucket", "metro_bucket", small),
+    )
+
+
 def with_distance_metrics(enriched: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Add band labels, band benchmarks and every distance premium to each row.
 
     ``enriched`` needs the row and market yields and the metro-pair yields and
-    ``metro_distance`` (see :mod:`farelens.operators.markets`).
+    ``metro_distance`` (see :mod:`farelens.operators.markets`).  It is read several
+    times, so it should be a written table (see :func:`farelens.functions.materialize`).
     """
     df = with_metro_distance_bucket(with_distance_bucket(enriched, settings), settings)
-    buckets = broadcast_if_small(band_yields(df, "distance_bucket", "bucket"), BAND_BROADCAST_MAX_ROWS)
-    metro_buckets = broadcast_if_small(
-        band_yields(df, "metro_distance_bucket", "metro_bucket"), BAND_BROADCAST_MAX_ROWS
-    )
+    buckets, metro_buckets = band_benchmarks(df)
     df = df.join(buckets, on="distance_bucket", how="left").join(
         metro_buckets, on="metro_distance_bucket", how="left"
     )
@@ -105,31 +135,58 @@ def with_distance_metrics(enriched: DataFrame, settings: Settings = DEFAULT_SETT
     return with_origin_premiums(df)
 
 
-def with_origin_premiums(df: DataFrame) -> DataFrame:
-    """Carrier-at-origin band premium ``k``, yield miles and the origin's weighted mean of ``k``.
+# One row per (origin, carrier, band) that occurs: bounded by the rows themselves and
+# in practice by airports x carriers x a few dozen bands.
+ORIGIN_BAND_BROADCAST_MAX_ROWS = 300_000
+_ORIGIN_BAND_KEY = ("origin", "carrier", "distance_bucket")
+
+
+def origin_band_premiums(banded: DataFrame) -> DataFrame:
+    """One row per (origin, carrier, band): the carrier's flight yield there, its premium
+    ``k`` over the band's, and the carrier's ``k`` averaged over all its bands at the
+    origin, weighted by adjusted passenger-miles.
 
-    Both windows are partitioned by (origin, carrier), so they share one shuffle.
-    ``df`` needs ``distance_bucket`` and ``bucket_adj_total_yield``.
+    ``banded`` needs ``distance_bucket`` and ``bucket_adj_total_yield``.  The sums
+    combine map-side, so a hub carrier at its hub reaches the window as one row per
+    band, never as all of its markets.
     """
-    w_band = Window.partitionBy("origin", "carrier", "distance_bucket")
-    w_origin = Window.partitionBy("origin", "carrier")
     am = adj_pax_miles()
-    df = df.withColumn(
-        "origin_bucket_flight_yield",
-        ratio(F.sum("total_revenue_day").over(w_band), F.sum(am).over(w_band)),
+    agg = banded.groupBy(*_ORIGIN_BAND_KEY).agg(
+        F.sum("total_revenue_day").alias("__t"),
+        F.sum(am).alias("__am"),
+        F.max("bucket_adj_total_yield").alias("bucket_flight_yield"),
     )
-    df = df.withColumn(
-        "origin_distance_premium", ratio(F.col("origin_bucket_flight_yield"), F.col("bucket_adj_total_yield"))
+    ocb = ratio(F.col("__t"), F.col("__am"))
+    k = ratio(F.col("origin_bucket_flight_yield"), F.col("bucket_flight_yield"))
+    w_origin = Window.partitionBy("origin", "carrier")
+    weighted = F.coalesce(F.col("__am") * F.col("origin_distance_premium"), F.lit(0.0))
+    return (
+        agg.withColumn("origin_bucket_flight_yield", ocb)
+        .withColumn("origin_distance_premium", k)
+        .withColumn("origin_average_premium", ratio(F.sum(weighted).over(w_origin), F.sum("__am").over(w_origin)))
+        .drop("__t", "__am")
     )
-    weighted = am * F.col("origin_distance_premium")
-    return df.withColumns(
-        {
-            "yield_miles": weighted / F.lit(1000.0),
-            "origin_average_premium": ratio(
-                F.sum(F.coalesce(weighted, F.lit(0.0))).over(w_origin), F.sum(am).over(w_origin)
-            ),
-        }
+
+
+def with_origin_premiums(df: DataFrame) -> DataFrame:
+    """Carrier-at-origin band premium ``k``, yield miles and the origin's weighted mean of ``k``.
+
+    ``df`` needs ``distance_bucket`` and ``bucket_adj_total_yield``.  The per-origin
+    table is written once and joined back null-safely on (origin, carrier, band), so
+    rows without a carrier code keep their group as well.
+    """
+    table = materialize(origin_band_premiums(df))
+    small = table.limit(ORIGIN_BAND_BROADCAST_MAX_ROWS + 1).count() <= ORIGIN_BAND_BROADCAST_MAX_ROWS
+    side = table.select(
+        *[F.col(c).alias(f"__o_{c}") for c in _ORIGIN_BAND_KEY],
+        "origin_bucket_flight_yield",
+        "origin_distance_premium",
+        "origin_average_premium",
     )
+    side = F.broadcast(side) if small else side
+    cond = [df[c].eqNullSafe(side[f"__o_{c}"]) for c in _ORIGIN_BAND_KEY]
+    out = df.join(side, on=cond, how="left").drop(*[f"__o_{c}" for c in _ORIGIN_BAND_KEY])
+    return out.withColumn("yield_miles", adj_pax_miles() * F.col("origin_distance_premium") / F.lit(1000.0))
 
 
 def distance_bucket(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions import ratio, ratio_or_zero
+from farelens.functions import materialize, ratio, ratio_or_zero
 from farelens.operators.markets import pax_miles
 from farelens.operators.prepare import BASE_CTES
 
@@ -33,6 +33,11 @@ EX_ULCC = tuple(f"ex_ulcc_{c}" for c in PROFILE) + (
 )
 BENCHMARK = tuple(f"endpoint_{c}" for c in PROFILE)
 
+# The endpoint table has one row per (kind, endpoint, carrier): at most four per
+# carrier-market row, in practice a few per airport and carrier.  Broadcast up to
+# this many rows (about 300 bytes each); beyond it the join is shuffled.
+ENDPOINT_BROADCAST_MAX_ROWS = 300_000
+
 
 def _profile(p: Column, a: Column, r: Column, t: Column, pm: Column) -> list[Column]:
     """The seven profile values of a group from its sums, undefined ratios as 0."""
@@ -51,24 +56,48 @@ def _profile(p: Column, a: Column, r: Column, t: Column, pm: Column) -> list[Col
     ]
 
 
-def _carrier_sums(population: DataFrame, kind: str) -> DataFrame:
-    return population.groupBy(F.col(kind).alias("endpoint"), "carrier").agg(
+def stacked_endpoints(population: DataFrame, kinds: Sequence[str] = ENDPOINT_KINDS) -> DataFrame:
+    """One row per (population row, endpoint kind): the endpoint's value and the row's measures.
+
+    Every kind then shares one aggregation, instead of one per kind.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("endpoint_kind"), F.col(k).alias("endpoint")) for k in kinds])
+    return population.select(
+        F.inline(pairs),
+        "carrier",
+        "is_ulcc",
+        "pax_day",
+        "adj_pax_day",
+        "revenue_day",
+        "total_revenue_day",
+        pax_miles().alias("__pm_row"),
+    )
+
+
+def _sums() -> list[Column]:
+    return [
         F.sum("pax_day").alias("__p"),
         F.sum("adj_pax_day").alias("__a"),
         F.sum("revenue_day").alias("__r"),
         F.sum("total_revenue_day").alias("__t"),
-        F.sum(pax_miles()).alias("__pm"),
-        F.max(F.col("is_ulcc").cast("int")).cast("boolean").alias("is_ulcc"),
+        F.sum("__pm_row").alias("__pm"),
+    ]
+
+
+def _carrier_sums(population: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return stacked_endpoints(population, kinds).groupBy("endpoint_kind", "endpoint", "carrier").agg(
+        *_sums(), F.max(F.col("is_ulcc").cast("int")).cast("boolean").alias("is_ulcc")
     )
 
 
-def endpoint_metrics(population: DataFrame, kind: str) -> DataFrame:
-    """One row per (endpoint, carrier) of one kind with profile, benchmark, share and premiums.
+def endpoint_metrics(population: DataFrame, kinds: Sequence[str] = ENDPOINT_KINDS) -> DataFrame:
+    """One row per (endpoint_kind, endpoint, carrier) with profile, benchmark, share and premiums.
 
-    ``population`` needs the base-table columns and ``is_ulcc``.
+    ``population`` needs the base-table columns and ``is_ulcc``.  The carrier sums
+    combine map-side, so a hub airport reaches the window as one row per carrier.
     """
-    sums = _carrier_sums(population, kind)
-    w = Window.partitionBy("endpoint")
+    sums = _carrier_sums(population, kinds)
+    w = Window.partitionBy("endpoint_kind", "endpoint")
     ex = ~F.col("is_ulcc")
     cols = {}
     for name, c in zip(PROFILE, _profile(*[F.col(x) for x in ("__p", "__a", "__r", "__t", "__pm")])):
@@ -102,42 +131,22 @@ def endpoint_metrics(population: DataFrame, kind: str) -> DataFrame:
     return df.drop("__p", "__a", "__r", "__t", "__pm")
 
 
-def _all_kinds(population: DataFrame, build, kinds: Sequence[str] = ENDPOINT_KINDS) -> DataFrame:
-    parts = [build(population, k).select(F.lit(k).alias("endpoint_kind"), "*") for k in kinds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def carrier_endpoint_profile(population: DataFrame) -> DataFrame:
-    return _all_kinds(population, endpoint_metrics).select("endpoint_kind", "endpoint", "carrier", *PROFILE)
+    return endpoint_metrics(population).select("endpoint_kind", "endpoint", "carrier", *PROFILE)
 
 
 def endpoint_share_premiums(population: DataFrame) -> DataFrame:
-    return _all_kinds(population, endpoint_metrics).select(
-        "endpoint_kind", "endpoint", "carrier", *SHARE_PREMIUMS
-    )
+    return endpoint_metrics(population).select("endpoint_kind", "endpoint", "carrier", *SHARE_PREMIUMS)
 
 
 def endpoint_ex_ulcc(population: DataFrame) -> DataFrame:
-    return _all_kinds(population, endpoint_metrics).select("endpoint_kind", "endpoint", "carrier", *EX_ULCC)
-
-
-def _benchmark_for(population: DataFrame, kind: str) -> DataFrame:
-    agg = population.groupBy(F.col(kind).alias("endpoint")).agg(
-        F.sum("pax_day").alias("__p"),
-        F.sum("adj_pax_day").alias("__a"),
-        F.sum("revenue_day").alias("__r"),
-        F.sum("total_revenue_day").alias("__t"),
-        F.sum(pax_miles()).alias("__pm"),
-    )
-    values = _profile(*[F.col(x) for x in ("__p", "__a", "__r", "__t", "__pm")])
-    return agg.select("endpoint", *[v.alias(n) for n, v in zip(BENCHMARK, values)])
+    return endpoint_metrics(population).select("endpoint_kind", "endpoint", "carrier", *EX_ULCC)
 
 
 def endpoint_benchmark(population: DataFrame) -> DataFrame:
-    return _all_kinds(population, _benchmark_for).select("endpoint_kind", "endpoint", *BENCHMARK)
+    agg = stacked_endpoints(population).groupBy("endpoint_kind", "endpoint").agg(*_sums())
+    values = _profile(*[F.col(x) for x in ("__p", "__a", "__r", "__t", "__pm")])
+    return agg.select("endpoint_kind", "endpoint", *[v.alias(n) for n, v in zip(BENCHMARK, values)])
 
 
 def attached_names(kind: str) -> dict[str, str]:
@@ -166,18 +175,23 @@ def with_endpoint_metrics(
 ) -> DataFrame:
     """Attach every endpoint value of the given kinds to each carrier-market row.
 
-    Every row finds its (endpoint, carrier) group, since the groups come from the
-    same population, so the left joins keep each row exactly once.
+    The (kind, endpoint, carrier) table is written to the checkpoint folder once and
+    its rows counted; each kind's slice is broadcast when the table is within
+    ``ENDPOINT_BROADCAST_MAX_ROWS``, otherwise joined by a shuffled join.  Every row
+    finds its (endpoint, carrier) group, since the groups come from the same
+    population, so the left joins keep each row exactly once.
     """
+    table = materialize(endpoint_metrics(population, kinds))
+    small = table.limit(ENDPOINT_BROADCAST_MAX_ROWS + 1).count() <= ENDPOINT_BROADCAST_MAX_ROWS
     out = rows
     for kind in kinds:
         names = attached_names(kind)
-        metrics = endpoint_metrics(population, kind).select(
+        metrics = table.where(F.col("endpoint_kind") == kind).select(
             F.col("endpoint").alias(kind),
             F.col("carrier"),
             *[F.col(src).alias(dst) for src, dst in names.items()],
         )
-        out = out.join(metrics, on=[kind, "carrier"], how="left")
+        out = out.join(F.broadcast(metrics) if small else metrics, on=[kind, "carrier"], how="left")
     return out
 
 

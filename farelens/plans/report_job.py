@@ -42,8 +42,10 @@ def enrich(
     """Every market, metro, endpoint and distance metric for every row of a population.
 
     The population is treated as the whole world: all sums run over its rows only.
+    The market and metro windows run on the metro-pair partitioning, and their rows
+    are written once, since the band benchmarks and origin premiums read them again.
     """
-    rows = markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(population)))
+    rows = materialize(markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(population))))
     rows = distance.with_distance_metrics(rows, settings)
     return endpoints.with_endpoint_metrics(rows, population, kinds)
 
