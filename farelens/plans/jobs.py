@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import ratio, scratch_path
-from farelens.operators import distance, endpoints, markets, prepare, pruning, quality, report
+from farelens.operators import competition, distance, endpoints, markets, prepare, pruning, quality, report
 from farelens.operators.prepare import BASE_COLUMNS, KEY
 from farelens.plans.report_job import ReportJob, enrich
 from farelens.plans.report_job import quarterly_carrier_shares as _quarterly_carrier_shares
@@ -140,6 +140,14 @@ def carrier_system_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.carrier_system_profile(population(spark, tables_dir))
 
 
+def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.market_concentration(population(spark, tables_dir))
+
+
+def ulcc_market_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.ulcc_market_presence(population(spark, tables_dir))
+
+
 def quarterly_carrier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarterly_carrier_shares(
         tickets(spark, tables_dir), _table(spark, tables_dir, "carrier_profiles"), DEFAULT_SETTINGS
