@@ -6,9 +6,9 @@ share test (market share and the carrier's metro-pair share, both from one
 snapshot, or a strict exemption for big rows).  Rounds repeat until one removes
 nothing; removed rows never return.
 
-The loop keeps every base row in one state table with ``dropped_round`` and
-``dropped_by`` columns, so the outcome of each row and the per-round counts come for
-free.  All windows sit inside one metro pair (markets nest in pairs), so the state
+Every base row gets ``dropped_round`` and ``dropped_by`` columns, so the outcome of
+each row and the per-round counts come for free; rows that fall are set aside, and
+each round works on the survivors only.  All windows sit inside one metro pair (markets nest in pairs), so the state
 is hash-partitioned by pair once and every window reuses that partitioning.  Each
 round is written to the checkpoint folder, which keeps the plan short however many
 rounds run and lets a lost executor resume from the last round; the only data
@@ -87,11 +87,13 @@ class PruningRun:
     """Outcome of one pruning run.
 
     ``state`` holds every input row with ``dropped_round`` (0 = row floor) and
-    ``dropped_by``, both NULL for kept rows.  ``trace`` lists ``(round, rows,
-    removed)`` from round 0 (the row floor) to the first round removing nothing.
+    ``dropped_by``, both NULL for kept rows.  ``kept`` holds the surviving rows alone,
+    still partitioned by metro pair.  ``trace`` lists ``(round, rows, removed)`` from
+    round 0 (the row floor) to the first round removing nothing.
     """
 
     state: DataFrame
+    kept: DataFrame
     trace: tuple[tuple[int, int, int], ...]
 
     @property
@@ -100,11 +102,15 @@ class PruningRun:
 
     @property
     def pruned(self) -> DataFrame:
-        return self.state.where(F.col("dropped_round").isNull()).drop("dropped_round", "dropped_by")
+        return self.kept.drop("dropped_round", "dropped_by")
 
 
 def run_pruning(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PruningRun:
-    """Prune a population to its fixpoint (see the module docstring)."""
+    """Prune a population to its fixpoint (see the module docstring).
+
+    Each round reads and writes only the rows still alive; rows are set aside in the
+    round they fall, so the work per round shrinks with the population.
+    """
     floors = settings.pruning
     below = F.col("pax_day") < F.lit(floors.row_pax_day)
     state = by_pair(population).withColumns(
@@ -114,19 +120,27 @@ def run_pruning(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         }
     )
     state = materialize(state)
-    total = state.count()
-    rows = state.where(F.col("dropped_round").isNull()).count()
+    dropped = F.col("dropped_round").isNotNull()
+    counts = state.agg(F.count("*").alias("total"), F.count_if(~dropped).alias("rows")).first()
+    total, rows = int(counts["total"]), int(counts["rows"])
     trace = [(0, rows, total - rows)]
+    settled = [state.where(dropped)]
+    alive = state.where(~dropped)
     round_no = 0
     while True:
         round_no += 1
-        state = materialize(_apply_round(state, round_no, floors))
-        removed = state.where(F.col("dropped_round") == round_no).count()
+        marked = materialize(_apply_round(alive, round_no, floors))
+        removed = marked.where(dropped).count()
         rows -= removed
         trace.append((round_no, rows, removed))
+        alive = marked.where(~dropped)
         if removed == 0:
             break
-    return PruningRun(state=state, trace=tuple(trace))
+        settled.append(marked.where(dropped))
+    outcome = settled[0]
+    for part in settled[1:] + [alive]:
+        outcome = outcome.unionByName(part)
+    return PruningRun(state=outcome, kept=alive, trace=tuple(trace))
 
 
 def prune_to_fixpoint(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
