@@ -23,36 +23,45 @@ from farelens.operators.prepare import BASE_CTES
 MARKET = (*PAIR, "origin", "dest")
 
 
-def market_concentration(population: DataFrame) -> DataFrame:
-    """One row per directional market: carriers, daily passengers, the Herfindahl-Hirschman
-    index of carrier shares (0-1), the effective number of competitors (its inverse),
-    and the leading carrier with its share.
-
-    A carrier's rows at different nonstop distances count as one carrier.  The leader
-    is the carrier with most daily passengers; a tie goes to the carrier code first
-    in alphabetical order, a missing code last.
-    """
-    carriers = population.groupBy(*MARKET, "carrier").agg(F.sum("pax_day").alias("__p"))
+def _concentration(population: DataFrame, group: tuple[str, ...], out_keys: tuple[str, ...], volume: str) -> DataFrame:
+    carriers = population.groupBy(*group, "carrier").agg(F.sum("pax_day").alias("__p"))
     rank = F.struct((-F.col("__p")).alias("p"), F.col("carrier").isNull().alias("n"), F.col("carrier").alias("c"))
-    agg = carriers.groupBy(*MARKET).agg(
+    agg = carriers.groupBy(*group).agg(
         F.count("*").alias("carriers"),
-        F.sum("__p").alias("market_pax_day"),
+        F.sum("__p").alias(volume),
         F.sum(F.col("__p") * F.col("__p")).alias("__pp"),
         F.min_by(F.struct(F.col("carrier"), F.col("__p")), rank).alias("__lead"),
     )
-    total_sq = F.col("market_pax_day") * F.col("market_pax_day")
+    total_sq = F.col(volume) * F.col(volume)
     return agg.select(
-        "origin",
-        "dest",
+        *out_keys,
         F.col("carriers").cast("bigint").alias("carriers"),
-        "market_pax_day",
+        volume,
         ratio(F.col("__pp"), total_sq).alias("hhi"),
         ratio(total_sq, F.col("__pp")).alias("effective_competitors"),
         F.col("__lead.carrier").alias("leader"),
-        ratio(F.col("__lead.__p"), F.col("market_pax_day")).alias("leader_share"),
+        ratio(F.col("__lead.__p"), F.col(volume)).alias("leader_share"),
     )
 
 
+def market_concentration(population: DataFrame) -> DataFrame:
+    """One row per directional market: carriers, daily passengers, the Herfindahl-Hirschman
+    index of carrier shares (0-1), the effective number of competitors (its inverse),
+    and the leading carrier with its share.
+
+    A carrier's rows at different nonstop distances count as one carrier.  The leader
+    is the carrier with most daily passengers; a tie goes to the carrier code first
+    in alphabetical order, a missing code last.
+    """
+    return _concentration(population, MARKET, ("origin", "dest"), "market_pax_day")
+
+
+def metro_concentration(population: DataFrame) -> DataFrame:
+    """The same measures per directional metro pair, where a carrier's traffic at every
+    airport of the two metros counts together, since airports of one city compete."""
+    return _concentration(population, PAIR, PAIR, "metro_pax_day")
+
+
 def ulcc_market_presence(population: DataFrame) -> DataFrame:
     """One row per directional market: the ULCCs' daily passengers and share, how many
     ULCCs fly it, and the average total fare (with ancillary fees) of ULCC and of other
@@ -103,6 +112,28 @@ SELECT a.origin, a.dest, CAST(a.carriers AS BIGINT) AS carriers, a.market_pax_da
        r.p / nullif(a.market_pax_day, 0) AS leader_share
 FROM agg a JOIN ranked r ON a.origin = r.origin AND a.dest = r.dest AND r.rn = 1"""
 
+METRO_CONCENTRATION_SQL = _POP + """
+cs AS (
+    SELECT origin_metro, dest_metro, carrier, sum(pax_day) AS p
+    FROM pop GROUP BY origin_metro, dest_metro, carrier
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY origin_metro, dest_metro ORDER BY p DESC, carrier ASC NULLS LAST) AS rn
+    FROM cs
+),
+agg AS (
+    SELECT origin_metro, dest_metro, count(*) AS carriers, sum(p) AS metro_pax_day, sum(p * p) AS pp
+    FROM cs GROUP BY origin_metro, dest_metro
+)
+SELECT a.origin_metro, a.dest_metro, CAST(a.carriers AS BIGINT) AS carriers, a.metro_pax_day,
+       a.pp / nullif(a.metro_pax_day * a.metro_pax_day, 0) AS hhi,
+       (a.metro_pax_day * a.metro_pax_day) / nullif(a.pp, 0) AS effective_competitors,
+       r.carrier AS leader,
+       r.p / nullif(a.metro_pax_day, 0) AS leader_share
+FROM agg a JOIN ranked r
+  ON a.origin_metro = r.origin_metro AND a.dest_metro = r.dest_metro AND r.rn = 1"""
+
 ULCC_MARKET_PRESENCE_SQL = _POP + """
 agg AS (
     SELECT origin, dest, sum(pax_day) AS market_pax_day,

@@ -144,6 +144,10 @@ def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.market_concentration(population(spark, tables_dir))
 
 
+def metro_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.metro_concentration(population(spark, tables_dir))
+
+
 def ulcc_market_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.ulcc_market_presence(population(spark, tables_dir))
 

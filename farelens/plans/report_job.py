@@ -146,10 +146,12 @@ class ReportJob:
             F.count_if(F.coalesce(invalid, F.lit(False))).alias("invalid"),
             F.count_if(~F.coalesce(invalid, F.lit(False)) & incomplete).alias("null_keys"),
         ).first()
-        pop = self.population
-        base_rows = pop.count()
-        markets_n = pop.select("origin", "dest").distinct().count()
-        after_row_floor = pop.where(F.col("pax_day") >= F.lit(self.settings.pruning.row_pax_day)).count()
+        pop_counts = self.population.agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("origin", "dest").alias("markets"),
+            F.count_if(F.col("pax_day") >= F.lit(self.settings.pruning.row_pax_day)).alias("after_row_floor"),
+        ).first()
+        base_rows, markets_n, after_row_floor = pop_counts["rows"], pop_counts["markets"], pop_counts["after_row_floor"]
         run = self.pruning_run
         pruned_rows = run.trace[-1][1]
         report_rows = self.report_rows.count()
