@@ -9,16 +9,20 @@ shuffle.
 
 Shares are of daily passengers.  A market whose daily passengers sum to zero has
 NULL shares, index and leader share.
+
+Market entry and exit compare the carriers of each market between consecutive
+quarters of the ticket data, each quarter consolidated on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions import ratio
+from farelens.functions import broadcast_if_small, quarter_days_col, ratio
 from farelens.operators.markets import PAIR
-from farelens.operators.prepare import BASE_CTES
+from farelens.operators.prepare import BASE_CTES, valid_carriers, with_complete_keys
+from farelens.settings import DEFAULT_SETTINGS, Settings
 
 MARKET = (*PAIR, "origin", "dest")
 
@@ -91,6 +95,76 @@ def ulcc_market_presence(population: DataFrame) -> DataFrame:
     )
 
 
+# A quarter table has one row per quarter in the data: four a year.
+QUARTER_BROADCAST_MAX_ROWS = 10_000
+_CARRIER_MARKET = ("origin", "dest", "carrier")
+
+
+def quarterly_market_entry(tickets: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each carrier's presence in each market, quarter against the previous quarter in the data.
+
+    One row per (quarter, origin, dest, carrier) present in that quarter or in the
+    previous one: ``change`` is ``entered`` (only now), ``exited`` (only before) or
+    ``stayed``, with daily passengers before and after (0 where absent), each quarter's
+    sampled totals scaled by its own calendar days.  The first quarter has nothing to
+    compare with and gives no rows.  A missing carrier code is matched as a code of its
+    own.
+    """
+    valid = with_complete_keys(valid_carriers(tickets, settings))
+    days = quarter_days_col(F.col("year"), F.col("quarter"))
+    presence = valid.groupBy("year", "quarter", *_CARRIER_MARKET).agg(
+        (F.sum(F.coalesce(F.col("passengers"), F.lit(0))).cast("double") * F.lit(float(settings.sample_scale)))
+        .alias("__n")
+    ).withColumn("pax_day", F.col("__n") / days).drop("__n")
+    # The distinct quarters are four a year, so ordering them in one window is cheap.
+    in_order = Window.orderBy("year", "quarter")
+    quarters = valid.select("year", "quarter").distinct()
+    steps = broadcast_if_small(
+        quarters.select(
+            "year",
+            "quarter",
+            F.lag("year").over(in_order).alias("prev_year"),
+            F.lag("quarter").over(in_order).alias("prev_quarter"),
+        ).where(F.col("prev_year").isNotNull()),
+        QUARTER_BROADCAST_MAX_ROWS,
+    )
+    after = presence.join(steps, on=["year", "quarter"], how="inner").select(
+        "year", "quarter", "prev_year", "prev_quarter", *_CARRIER_MARKET, F.col("pax_day").alias("pax_day_after")
+    )
+    before = presence.join(
+        steps.select(
+            F.col("prev_year").alias("year"),
+            F.col("prev_quarter").alias("quarter"),
+            F.col("year").alias("next_year"),
+            F.col("quarter").alias("next_quarter"),
+        ),
+        on=["year", "quarter"],
+        how="inner",
+    ).select(
+        F.col("next_year").alias("__y"),
+        F.col("next_quarter").alias("__qt"),
+        *[F.col(c).alias(f"__{c}") for c in _CARRIER_MARKET],
+        F.col("pax_day").alias("pax_day_before"),
+    )
+    cond = [after["year"] == before["__y"], after["quarter"] == before["__qt"]] + [
+        after[c].eqNullSafe(before[f"__{c}"]) for c in _CARRIER_MARKET
+    ]
+    joined = after.join(before, on=cond, how="full_outer")
+    present_after = F.col("pax_day_after").isNotNull()
+    present_before = F.col("pax_day_before").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("year"), F.col("__y")).alias("year"),
+        F.coalesce(F.col("quarter"), F.col("__qt")).alias("quarter"),
+        *[F.when(present_after, F.col(c)).otherwise(F.col(f"__{c}")).alias(c) for c in _CARRIER_MARKET],
+        F.when(present_after & present_before, F.lit("stayed"))
+        .when(present_after, F.lit("entered"))
+        .otherwise(F.lit("exited"))
+        .alias("change"),
+        F.coalesce(F.col("pax_day_before"), F.lit(0.0)).alias("pax_day_before"),
+        F.coalesce(F.col("pax_day_after"), F.lit(0.0)).alias("pax_day_after"),
+    )
+
+
 # Reference SQL (DuckDB) over the stored tables, on the full population.
 _POP = BASE_CTES + """,
 pop AS (SELECT * FROM base),"""
@@ -134,6 +208,47 @@ SELECT a.origin_metro, a.dest_metro, CAST(a.carriers AS BIGINT) AS carriers, a.m
 FROM agg a JOIN ranked r
   ON a.origin_metro = r.origin_metro AND a.dest_metro = r.dest_metro AND r.rn = 1"""
 
+QUARTERLY_MARKET_ENTRY_SQL = """
+WITH valid AS (
+    SELECT * FROM market_tickets
+    WHERE (ticket_carrier IS NULL OR ticket_carrier NOT IN ('--', '99'))
+      AND origin IS NOT NULL AND dest IS NOT NULL AND nonstop_miles IS NOT NULL
+),
+presence AS (
+    SELECT year, quarter, origin, dest, ticket_carrier AS carrier,
+           CAST(sum(coalesce(CAST(passengers AS BIGINT), 0)) AS DOUBLE) * 10
+             / date_diff('day', make_date(year, quarter * 3 - 2, 1),
+                         CAST(make_date(year, quarter * 3 - 2, 1) + INTERVAL 3 MONTH AS DATE)) AS pax_day
+    FROM valid GROUP BY year, quarter, origin, dest, ticket_carrier
+),
+quarters AS (SELECT DISTINCT year, quarter FROM valid),
+steps AS (
+    SELECT year, quarter,
+           lag(year) OVER (ORDER BY year, quarter) AS prev_year,
+           lag(quarter) OVER (ORDER BY year, quarter) AS prev_quarter
+    FROM quarters
+),
+after AS (
+    SELECT s.year, s.quarter, p.origin, p.dest, p.carrier, p.pax_day
+    FROM presence p JOIN steps s ON p.year = s.year AND p.quarter = s.quarter
+    WHERE s.prev_year IS NOT NULL
+),
+before AS (
+    SELECT s.year, s.quarter, p.origin, p.dest, p.carrier, p.pax_day
+    FROM presence p JOIN steps s ON p.year = s.prev_year AND p.quarter = s.prev_quarter
+)
+SELECT coalesce(a.year, b.year) AS year, coalesce(a.quarter, b.quarter) AS quarter,
+       CASE WHEN a.pax_day IS NOT NULL THEN a.origin ELSE b.origin END AS origin,
+       CASE WHEN a.pax_day IS NOT NULL THEN a.dest ELSE b.dest END AS dest,
+       CASE WHEN a.pax_day IS NOT NULL THEN a.carrier ELSE b.carrier END AS carrier,
+       CASE WHEN a.pax_day IS NOT NULL AND b.pax_day IS NOT NULL THEN 'stayed'
+            WHEN a.pax_day IS NOT NULL THEN 'entered' ELSE 'exited' END AS change,
+       coalesce(b.pax_day, 0) AS pax_day_before,
+       coalesce(a.pax_day, 0) AS pax_day_after
+FROM after a FULL OUTER JOIN before b
+  ON a.year = b.year AND a.quarter = b.quarter AND a.origin = b.origin AND a.dest = b.dest
+ AND a.carrier IS NOT DISTINCT FROM b.carrier"""
+
 ULCC_MARKET_PRESENCE_SQL = _POP + """
 agg AS (
     SELECT origin, dest, sum(pax_day) AS market_pax_day,

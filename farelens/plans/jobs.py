@@ -148,6 +148,10 @@ def metro_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.metro_concentration(population(spark, tables_dir))
 
 
+def quarterly_market_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition.quarterly_market_entry(tickets(spark, tables_dir), DEFAULT_SETTINGS)
+
+
 def ulcc_market_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return competition.ulcc_market_presence(population(spark, tables_dir))
 

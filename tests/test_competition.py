@@ -66,3 +66,20 @@ def test_ulcc_presence(population):
     assert solo["other_total_fare_pax"] is None
     empty = got[("EEE", "FFF")]
     assert (empty["ulcc_carriers"], empty["ulcc_pax_day"], empty["ulcc_share"]) == (0, 0.0, None)
+
+
+def test_market_entry_between_quarters_in_the_data(spark):
+    # Made-up records: 2023 Q1 (90 days) and 2023 Q3 (92 days), no Q2 in the data.
+    q1 = tickets(spark, [("AAA", "BBB", "AA", 90, 9000, 500), ("AAA", "BBB", None, 9, 900, 500),
+                         ("AAA", "BBB", "DL", 9, 900, 500)], quarter=1)
+    q3 = tickets(spark, [("AAA", "BBB", "AA", 46, 4600, 500), ("AAA", "BBB", None, 92, 9200, 500),
+                         ("AAA", "BBB", "NK", 92, 9200, 500)], quarter=3)
+    got = {r["carrier"]: r for r in competition.quarterly_market_entry(q1.unionByName(q3)).collect()}
+    assert {(r["year"], r["quarter"]) for r in got.values()} == {(2023, 3)}
+    assert got["AA"]["change"] == "stayed"
+    assert got["AA"]["pax_day_before"] == pytest.approx(10.0)
+    assert got["AA"]["pax_day_after"] == pytest.approx(5.0)
+    assert got[None]["change"] == "stayed"
+    assert got["DL"]["change"] == "exited" and got["DL"]["pax_day_after"] == 0.0
+    assert got["NK"]["change"] == "entered" and got["NK"]["pax_day_after"] == pytest.approx(10.0)
+    assert len(got) == 4
