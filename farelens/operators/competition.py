@@ -28,8 +28,12 @@ MARKET = (*PAIR, "origin", "dest")
 
 
 def _concentration(population: DataFrame, group: tuple[str, ...], out_keys: tuple[str, ...], volume: str) -> DataFrame:
-    carriers = population.groupBy(*group, "carrier").agg(F.sum("pax_day").alias("__p"))
-    rank = F.struct((-F.col("__p")).alias("p"), F.col("carrier").isNull().alias("n"), F.col("carrier").alias("c"))
+    carriers = population.groupBy(*group, "carrier").agg(
+        F.sum("pax_day").alias("__p"), F.sum("passengers").alias("__n")
+    )
+    # Rank by the integer sampled passengers: the same order as daily passengers (one
+    # divisor for all rows), but exact, so equal traffic is a real tie.
+    rank = F.struct((-F.col("__n")).alias("n"), F.col("carrier").isNull().alias("m"), F.col("carrier").alias("c"))
     agg = carriers.groupBy(*group).agg(
         F.count("*").alias("carriers"),
         F.sum("__p").alias(volume),
@@ -54,8 +58,8 @@ def market_concentration(population: DataFrame) -> DataFrame:
     and the leading carrier with its share.
 
     A carrier's rows at different nonstop distances count as one carrier.  The leader
-    is the carrier with most daily passengers; a tie goes to the carrier code first
-    in alphabetical order, a missing code last.
+    is the carrier with most passengers; a tie goes to the carrier code first in
+    alphabetical order, a missing code last.
     """
     return _concentration(population, MARKET, ("origin", "dest"), "market_pax_day")
 
@@ -170,9 +174,12 @@ _POP = BASE_CTES + """,
 pop AS (SELECT * FROM base),"""
 
 MARKET_CONCENTRATION_SQL = _POP + """
-cs AS (SELECT origin, dest, carrier, sum(pax_day) AS p FROM pop GROUP BY origin, dest, carrier),
+cs AS (
+    SELECT origin, dest, carrier, sum(pax_day) AS p, sum(passengers) AS n
+    FROM pop GROUP BY origin, dest, carrier
+),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY p DESC, carrier ASC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY n DESC, carrier ASC NULLS LAST) AS rn
     FROM cs
 ),
 agg AS (
@@ -188,12 +195,12 @@ FROM agg a JOIN ranked r ON a.origin = r.origin AND a.dest = r.dest AND r.rn = 1
 
 METRO_CONCENTRATION_SQL = _POP + """
 cs AS (
-    SELECT origin_metro, dest_metro, carrier, sum(pax_day) AS p
+    SELECT origin_metro, dest_metro, carrier, sum(pax_day) AS p, sum(passengers) AS n
     FROM pop GROUP BY origin_metro, dest_metro, carrier
 ),
 ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY origin_metro, dest_metro ORDER BY p DESC, carrier ASC NULLS LAST) AS rn
+        PARTITION BY origin_metro, dest_metro ORDER BY n DESC, carrier ASC NULLS LAST) AS rn
     FROM cs
 ),
 agg AS (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions import ratio, scratch_path
+from farelens.functions import materialize, ratio, scratch_path
 from farelens.operators import competition, distance, endpoints, markets, prepare, pruning, quality, report
 from farelens.operators.prepare import BASE_COLUMNS, KEY
 from farelens.plans.report_job import ReportJob, enrich
@@ -192,7 +192,7 @@ def endpoint_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _distance_rows(pop: DataFrame) -> DataFrame:
-    rows = markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(pop)))
+    rows = materialize(markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(pop))))
     return distance.with_distance_metrics(rows, DEFAULT_SETTINGS)
 
 
