@@ -50,8 +50,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and return the reliable copy.
 
     Cuts the lineage, so iterative jobs keep a short plan and a lost executor only
-    re-reads the checkpoint files.  The physical partitioning survives, so windows
-    on the same keys need no new shuffle.
+    re-reads the checkpoint files.  With adaptive execution on, the copy does not
+    report its partitioning, so a consumer that needs one repartitions explicitly.
     """
     _ensure_checkpoint_dir(df)
     return df.checkpoint(eager=True)

@@ -1,11 +1,9 @@
 """Market structure: how concentrated each market is and how much of it ULCCs carry.
 
 Both measures are grouped aggregates over the population (one row per
-carrier-market-distance), first to carrier level, then to market level.  Grouping
-keys include the metro pair, which every market nests in, so a population already
-hash-partitioned by metro pair (as the report job keeps it) is aggregated without
-another shuffle; otherwise the partial aggregates combine map-side before the one
-shuffle.
+carrier-market-distance), first to carrier level, then to market level; each level
+combines map-side before its shuffle, so a hub market reaches the second level as one
+row per carrier.
 
 Shares are of daily passengers.  A market whose daily passengers sum to zero has
 NULL shares, index and leader share.

@@ -8,9 +8,9 @@ nothing; removed rows never return.
 
 Every base row gets ``dropped_round`` and ``dropped_by`` columns, so the outcome of
 each row and the per-round counts come for free; rows that fall are set aside, and
-each round works on the survivors only.  All windows sit inside one metro pair (markets nest in pairs), so the state
-is hash-partitioned by pair once and every window reuses that partitioning.  Each
-round is written to the checkpoint folder, which keeps the plan short however many
+each round works on the survivors only.  All windows sit inside one metro pair
+(markets nest in pairs), so each round shuffles its surviving rows once, by pair,
+and every window of the round shares that partitioning.  Each round is written to the checkpoint folder, which keeps the plan short however many
 rounds run and lets a lost executor resume from the last round; the only data
 reaching the driver is one row count per round.
 """
@@ -113,7 +113,7 @@ def run_pruning(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     """
     floors = settings.pruning
     below = F.col("pax_day") < F.lit(floors.row_pax_day)
-    state = by_pair(population).withColumns(
+    state = population.withColumns(
         {
             "dropped_round": F.when(below, F.lit(0)).cast("int"),
             "dropped_by": F.when(below, F.lit("row_floor")),
@@ -129,7 +129,7 @@ def run_pruning(population: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     round_no = 0
     while True:
         round_no += 1
-        marked = materialize(_apply_round(alive, round_no, floors))
+        marked = materialize(_apply_round(by_pair(alive), round_no, floors))
         removed = marked.where(dropped).count()
         rows -= removed
         trace.append((round_no, rows, removed))

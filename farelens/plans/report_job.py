@@ -7,11 +7,13 @@ Stages and where data moves:
    columns finds the quarters analysed.  These are the only stages that grow with
    the ticket volume.
 2. The base table -- bounded by airport pairs x carriers x distances -- is
-   hash-partitioned by metro pair and written to the checkpoint folder.
-3. Pruning loops over that table, one checkpoint and one count per round.
-4. Both populations are enriched (market and metro windows on the pair
-   partitioning; endpoint and band aggregates joined back), floored and blended on
-   the full row key, numbered by a distributed sort and labelled.
+   written to the checkpoint folder.
+3. Pruning loops over that table: one shuffle of the surviving rows by metro pair,
+   one checkpoint and one count per round.
+4. Both populations are enriched (market and metro windows on one shuffle by metro
+   pair; endpoint, band and origin aggregates written and joined back by
+   size-checked broadcast), floored and blended on the full row key, numbered by a
+   distributed sort and labelled.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.functions import materialize
+from farelens.functions import materialize, quarter_days_col, ratio
 from farelens.operators import distance, endpoints, markets, pruning, quality, report
 from farelens.operators.prepare import (
     KEY,
     analysis_days,
+    attach_carrier_settings,
     build_population,
     valid_carriers,
     with_complete_keys,
@@ -42,10 +45,12 @@ def enrich(
     """Every market, metro, endpoint and distance metric for every row of a population.
 
     The population is treated as the whole world: all sums run over its rows only.
-    The market and metro windows run on the metro-pair partitioning, and their rows
-    are written once, since the band benchmarks and origin premiums read them again.
+    One shuffle by metro pair serves the market, carrier-in-pair and pair windows.
+    The population should be a written table (as ``ReportJob`` keeps both): the
+    windows are then cheap enough to compute again for the band and origin tables
+    that read them, rather than writing the windowed rows.
     """
-    rows = materialize(markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(population))))
+    rows = markets.with_metro_metrics(markets.with_market_metrics(markets.by_pair(population)))
     rows = distance.with_distance_metrics(rows, settings)
     return endpoints.with_endpoint_metrics(rows, population, kinds)
 
@@ -79,11 +84,11 @@ class ReportJob:
 
     @cached_property
     def population(self) -> DataFrame:
-        """The full population (base table plus ``is_ulcc``), partitioned by metro pair."""
+        """The full population (base table plus ``is_ulcc``), written to the checkpoint folder."""
         pop = build_population(
             self.tickets, self.carrier_profiles, self.metro_areas, self.settings, days=self.days
         )
-        return materialize(markets.by_pair(pop))
+        return materialize(pop)
 
     @cached_property
     def pruning_run(self) -> pruning.PruningRun:
@@ -192,9 +197,6 @@ def quarterly_carrier_shares(
     Each quarter's rows are consolidated and scaled by that quarter's own calendar
     days; late supplements count in the quarter they report.
     """
-    from farelens.functions import quarter_days_col, ratio
-    from farelens.operators.prepare import attach_carrier_settings
-
     valid = with_complete_keys(valid_carriers(tickets, settings))
     agg = valid.groupBy("year", "quarter", *KEY).agg(
         F.sum(F.coalesce(F.col("passengers"), F.lit(0))).cast("bigint").alias("passengers"),
@@ -209,8 +211,6 @@ def quarterly_carrier_shares(
         }
     )
     rows = attach_carrier_settings(rates, carrier_profiles, settings)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("year", "quarter", "origin", "dest")
     rows = rows.withColumns(
         {
