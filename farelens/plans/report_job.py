@@ -84,11 +84,17 @@ class ReportJob:
 
     @cached_property
     def population(self) -> DataFrame:
-        """The full population (base table plus ``is_ulcc``), written to the checkpoint folder."""
+        """The full population (base table plus ``is_ulcc``), written to the checkpoint folder.
+
+        It is written hash-partitioned by metro pair, so each partition holds whole
+        pairs and the partition count is set by the population's own size, not by the
+        ticket aggregate it comes from (which adaptive execution may coalesce to fewer
+        partitions than there are cores for every later stage that reads it).
+        """
         pop = build_population(
             self.tickets, self.carrier_profiles, self.metro_areas, self.settings, days=self.days
         )
-        return materialize(pop)
+        return materialize(markets.by_pair(pop))
 
     @cached_property
     def pruning_run(self) -> pruning.PruningRun:
