@@ -14,7 +14,7 @@ quarters of the ticket data, each quarter consolidated on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import broadcast_if_small, quarter_days_col, ratio
@@ -118,16 +118,20 @@ def quarterly_market_entry(tickets: DataFrame, settings: Settings = DEFAULT_SETT
         (F.sum(F.coalesce(F.col("passengers"), F.lit(0))).cast("double") * F.lit(float(settings.sample_scale)))
         .alias("__n")
     ).withColumn("pax_day", F.col("__n") / days).drop("__n")
-    # The distinct quarters are four a year, so ordering them in one window is cheap.
-    in_order = Window.orderBy("year", "quarter")
-    quarters = valid.select("year", "quarter").distinct()
+    # The quarters in the data (four a year) in calendar order, as one small sorted
+    # array: each quarter's predecessor is the element before it.
+    ordered = valid.select("year", "quarter").distinct().agg(
+        F.sort_array(F.collect_list(F.struct("year", "quarter"))).alias("qs")
+    )
+    indexed = ordered.select(F.posexplode("qs").alias("i", "q"), "qs").where(F.col("i") > 0)
+    prev = F.try_element_at(F.col("qs"), F.col("i"))
     steps = broadcast_if_small(
-        quarters.select(
-            "year",
-            "quarter",
-            F.lag("year").over(in_order).alias("prev_year"),
-            F.lag("quarter").over(in_order).alias("prev_quarter"),
-        ).where(F.col("prev_year").isNotNull()),
+        indexed.select(
+            F.col("q.year").alias("year"),
+            F.col("q.quarter").alias("quarter"),
+            prev["year"].alias("prev_year"),
+            prev["quarter"].alias("prev_quarter"),
+        ),
         QUARTER_BROADCAST_MAX_ROWS,
     )
     after = presence.join(steps, on=["year", "quarter"], how="inner").select(
