@@ -83,3 +83,32 @@ def test_market_entry_between_quarters_in_the_data(spark):
     assert got["DL"]["change"] == "exited" and got["DL"]["pax_day_after"] == 0.0
     assert got["NK"]["change"] == "entered" and got["NK"]["pax_day_after"] == pytest.approx(10.0)
     assert len(got) == 4
+
+
+def test_laws_on_the_stored_tables(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from farelens.plans import jobs
+
+    conc = jobs.market_concentration(spark, small_dir).where(F.col("market_pax_day") > 0)
+    eps = 1e-9
+    bad = conc.where(
+        (F.col("hhi") < 1 / F.col("carriers") - eps)
+        | (F.col("hhi") > 1 + eps)
+        | (F.col("leader_share") < 1 / F.col("carriers") - eps)
+        | (F.abs(F.col("effective_competitors") * F.col("hhi") - 1) > eps)
+    )
+    assert conc.count() > 0 and bad.count() == 0
+    presence = jobs.ulcc_market_presence(spark, small_dir)
+    assert presence.where((F.col("ulcc_share") < 0) | (F.col("ulcc_share") > 1 + eps)).count() == 0
+    entry = jobs.quarterly_market_entry(spark, small_dir)
+    now = entry.where(F.col("change") != "exited").groupBy("year", "quarter").count()
+    raw = jobs.tickets(spark, small_dir).where(
+        F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("nonstop_miles").isNotNull()
+        & (F.col("carrier").isNull() | ~F.col("carrier").isin("--", "99"))
+    )
+    # Every carrier-market of a quarter appears as entered or stayed, except in the first.
+    present = raw.select("year", "quarter", "origin", "dest", "carrier").distinct()
+    counts = {(r["year"], r["quarter"]): r["count"] for r in present.groupBy("year", "quarter").count().collect()}
+    del counts[min(counts)]
+    assert {(r["year"], r["quarter"]): r["count"] for r in now.collect()} == counts
