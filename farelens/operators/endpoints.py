@@ -289,3 +289,20 @@ ENDPOINT_SHARE_PREMIUMS_SQL = (
 ENDPOINT_EX_ULCC_SQL = _FULL + "SELECT endpoint_kind, endpoint, carrier, " + ", ".join(EX_ULCC) + " FROM ep"
 
 ENDPOINT_CTE_NAMES = ("ep_rows", "ep_c", "ep_e", "ep_c1", "ep_c2", "ep_e1", "ep_e2", "ep")
+
+
+def _enrichment_sql() -> str:
+    """Each population row with the endpoint values of all four kinds attached by name."""
+    cols = ["p.origin", "p.dest", "p.carrier", "p.nonstop_miles", "p.origin_metro", "p.dest_metro"]
+    joins = []
+    for i, kind in enumerate(ENDPOINT_KINDS):
+        alias = f"e{i}"
+        cols += [f"{alias}.{src} AS {dst}" for src, dst in attached_names(kind).items()]
+        joins.append(
+            f"LEFT JOIN ep {alias} ON {alias}.endpoint_kind = '{kind}' AND {alias}.endpoint = p.{kind} "
+            f"AND {alias}.carrier = p.carrier"
+        )
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM pop p\n" + "\n".join(joins)
+
+
+ENDPOINT_ENRICHMENT_SQL = _FULL + _enrichment_sql()
