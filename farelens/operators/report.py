@@ -147,6 +147,41 @@ def report_row_set(full_rows: DataFrame, pruned_population: DataFrame, pruned_ro
     )
 
 
+# The metrics of an enriched row, in output order: base-table values, row fares and
+# yields, market, carrier-in-metro-pair and metro-pair metrics, distance bands with
+# their benchmarks and premiums, and the carrier-at-origin band premiums.
+ENRICHMENT_METRICS = (
+    "passengers", "market_fare", "pax_day", "adj_pax_day", "revenue_day", "total_revenue_day",
+    "fare_pax", "total_fare_pax", "adj_fare_pax", "yield", "total_yield", "adj_total_yield",
+    "market_pax_day", "market_adj_pax_day", "market_fare_pax", "market_total_fare_pax",
+    "market_adj_fare_pax", "market_yield", "market_total_yield", "market_adj_total_yield",
+    "market_share", "market_fare_premium", "market_total_fare_premium", "market_total_flight_premium",
+    "carrier_metro_pax_day", "carrier_metro_adj_pax_day", "carrier_metro_yield",
+    "carrier_metro_total_yield", "carrier_metro_adj_total_yield",
+    "metro_pax_day", "metro_adj_pax_day", "metro_fare_pax", "metro_total_fare_pax", "metro_adj_fare_pax",
+    "metro_distance", "metro_yield", "metro_total_yield", "metro_adj_total_yield",
+    "metro_share", "metro_fare_premium", "metro_total_fare_premium", "metro_total_flight_premium",
+    "distance_bucket", "bucket_yield", "bucket_total_yield", "bucket_adj_total_yield",
+    "metro_distance_bucket", "metro_bucket_yield", "metro_bucket_total_yield", "metro_bucket_adj_total_yield",
+    "distance_yield_premium", "distance_total_yield_premium", "distance_flight_yield_premium",
+    "market_distance_yield_premium", "market_distance_total_yield_premium",
+    "market_distance_flight_yield_premium",
+    "metro_distance_yield_premium", "metro_distance_total_yield_premium", "metro_distance_flight_yield_premium",
+    "metros_distance_yield_premium", "metros_distance_total_yield_premium",
+    "metros_distance_flight_yield_premium",
+    "origin_bucket_flight_yield", "origin_distance_premium", "origin_average_premium", "yield_miles",
+)
+
+
+def enrichment_columns() -> list[str]:
+    """Output columns of a population enrichment: the row key, its metros, every metric,
+    then the endpoint values of each kind (origin, dest, origin metro, dest metro)."""
+    from farelens.operators.endpoints import ENDPOINT_KINDS, attached_names
+
+    attached = [n for k in ENDPOINT_KINDS for n in attached_names(k).values()]
+    return [*KEY, "origin_metro", "dest_metro", *ENRICHMENT_METRICS, *attached]
+
+
 # Reference SQL (DuckDB): both populations enriched side by side.  The pruned
 # population's CTEs are the full population's, renamed with ``p_`` and reading the
 # pruned rows.
@@ -202,8 +237,27 @@ full_rows AS (
     )
     ctes = ctes.rstrip() + blended
     order = "origin_metro, dest_metro, carrier, origin, dest, nonstop_miles"
+    from farelens.operators.endpoints import ENDPOINT_KINDS, attached_names
+
+    def enrichment(dfinal: str, ep: str) -> str:
+        cols = [f"f.{c}" for c in (*KEY, "origin_metro", "dest_metro", *ENRICHMENT_METRICS)]
+        joins = []
+        for i, kind in enumerate(ENDPOINT_KINDS):
+            a = f"e{i}"
+            cols += [f"{a}.{src} AS {dst}" for src, dst in attached_names(kind).items()]
+            joins.append(
+                f"LEFT JOIN {ep} {a} ON {a}.endpoint_kind = '{kind}' AND {a}.endpoint = f.{kind} "
+                f"AND {a}.carrier = f.carrier"
+            )
+        return (
+            ctes + "SELECT " + ",\n       ".join(cols) + f"\nFROM {dfinal} f\n" + "\n".join(joins)
+            + "\nWHERE f.metro_share >= 0.01 AND f.pax_day >= 1 AND f.metro_pax_day >= 10"
+        )
+
     labels = ", ".join(f'{c} AS "{label}"' for label, c, _ in REPORT_COLUMNS)
     return {
+        "full_population_enrichment": enrichment("dfinal", "ep"),
+        "pruned_population_enrichment": enrichment("p_dfinal", "p_ep"),
         "two_population_blend": ctes + "SELECT * FROM blended",
         "report_columns": ctes + f"SELECT {labels} FROM blended",
         "market_report": ctes
@@ -268,6 +322,8 @@ JOIN p_ep b ON b.endpoint_kind = 'origin_metro' AND b.endpoint = m.origin_metro
 
 
 REFERENCE_SQL = _reference_sql()
+FULL_POPULATION_ENRICHMENT_SQL = REFERENCE_SQL["full_population_enrichment"]
+PRUNED_POPULATION_ENRICHMENT_SQL = REFERENCE_SQL["pruned_population_enrichment"]
 TWO_POPULATION_BLEND_SQL = REFERENCE_SQL["two_population_blend"]
 REPORT_COLUMNS_SQL = REFERENCE_SQL["report_columns"]
 MARKET_REPORT_SQL = REFERENCE_SQL["market_report"]

@@ -367,11 +367,11 @@ def report_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_population_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job(spark, tables_dir).floored(report.FULL).drop("is_ulcc")
+    return job(spark, tables_dir).floored(report.FULL).select(*report.enrichment_columns())
 
 
 def pruned_population_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job(spark, tables_dir).floored(report.PRUNED).drop("is_ulcc")
+    return job(spark, tables_dir).floored(report.PRUNED).select(*report.enrichment_columns())
 
 
 def two_population_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
