@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm import decontaminate, jaccard_groups, language_id, packing, toxicity
+from farelens.functions.execution import scratch_path
+from farelens.llm import cover_tree, decontaminate, jaccard_groups, language_id, packing, quality, sharding, token_store, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,13 +40,13 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int = toxicity.TRAINING_ROWS) -> DataFrame:
     """Texts of a bounded random sample of the labelled documents, with their label.
 
     An id labelled twice counts as 1 if any of its labels is 1.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return documents.select("doc_id", "text").join(F.broadcast(toxicity.sample_labels(known)), "doc_id")
+    return documents.drop(label).join(F.broadcast(toxicity.sample_labels(known, rows)), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +102,50 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("row_key").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset", "loss_tokens",
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score, predicted.
+
+    ``predicted`` is 1 from a score of 0.3.  Documents of fold 0 of 5 are held out.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
+    model = quality.train(labelled_texts(documents, labels, "quality", quality.TRAINING_ROWS), metadata=["n_chars"])
+    scored = quality.score(documents, model, metadata=["n_chars"]).withColumnRenamed("row_key", "doc_id")
+    return scored.select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents written to ORC files and read back.
+
+    Columns: doc_id, start (ids of all documents before it), n_tokens, ids_crc32.
+    """
+    path = scratch_path(spark, "token-files")
+    token_store.write_token_files(_table(spark, tables_dir, "documents"), path, vocabulary("byte_bpe_50k.json"), end_id=0)
+    return token_store.with_checksum(token_store.read_token_files(spark, path))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes.
+
+    Columns: doc_id, size, text_crc32, law, shard, slot, grown_shard (null: the shards are
+    balanced by bytes, not derived from ids, so more of them means placing all anew).
+    """
+    placed = sharding.balanced_shards(_table(spark, tables_dir, "documents"))
+    return placed.select(
+        F.col("row_key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label linked from a cosine of 0.93.
+
+    Columns: vec_id, n_links, component_id, kept (true for one vector of each group).
+    """
+    linked = cover_tree.similar_vectors(_table(spark, tables_dir, "embeddings"))
+    return linked.select(F.col("row_key").alias("vec_id"), "n_links", "component_id", (F.col("row_key") == F.col("component_id")).alias("kept"))

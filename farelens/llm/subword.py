@@ -8,6 +8,7 @@ there, and the ids of its pieces are the ids of the text.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 from itertools import chain
 
@@ -23,7 +24,7 @@ _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u02
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_LETTERS = dict(zip([*_VISIBLE, *(b for b in range(256) if b not in _VISIBLE)], map(chr, [*_VISIBLE, *range(0x100, 0x144)])))
 # A process forgets its pieces when it knows this many (about 200 bytes each).
-MAX_PIECES = 1_500_000
+MAX_PIECES = 1_200_000
 _JOINED = 2000
 
 
@@ -40,8 +41,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._pieces: dict[str, int] = {}
-        self._words: dict[str, list[int]] = {}
-        self._marks: dict[str, list[int]] = {"": []}
+        self._words: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
         self._ids, self._ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -61,11 +62,12 @@ class PieceEncoder:
                 out += self._encode([" " + p for p in some])
         return out
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         """Ids of a word of Latin letters after a space: the model's own merges, directly."""
         word = f" {word}" if self._keeps_space else word.lower()
         if word not in self._words:
-            self._words[word] = [t.id for t in self._tokenizer.model.tokenize("".join(map(_BYTE_LETTERS.__getitem__, word.encode())))]
+            visible = "".join(map(_BYTE_LETTERS.__getitem__, word.encode()))
+            self._words[word] = array("I", [t.id for t in self._tokenizer.model.tokenize(visible)]).tobytes()
         return self._words[word]
 
     def _learn(self, pieces: list[str]) -> None:
@@ -74,19 +76,19 @@ class PieceEncoder:
             if plain := _PLAIN.fullmatch(piece):
                 word, marks = plain.groups()
                 if marks not in self._marks:
-                    self._marks[marks] = self._encode([marks])[0]
+                    self._marks[marks] = array("I", self._encode([marks])[0]).tobytes()
                 ids.append(self._word(word) + self._marks[marks])
             else:
                 ids.append(None)
                 odd.append(piece)
         odd_ids = dict(zip(odd, [None] * len(odd)))
         for some in ([p for p in odd if "0" not in p], [p for p in odd if "0" in p]):
-            odd_ids.update(zip(some, self._encode_odd(some)))
+            odd_ids.update(zip(some, (array("I", i).tobytes() for i in self._encode_odd(some))))
         ids = [odd_ids[p] if i is None else i for p, i in zip(pieces, ids)]
         known = len(self._pieces)
         self._pieces.update(zip(pieces, range(known + 1, known + 1 + len(ids))))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         used = int(self._ends[known])
         while used + len(flat) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
