@@ -123,26 +123,24 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return materialize(joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def _group_pairs(matrix: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def _group_pairs(matrix: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups (g, h) whose overlap in the matrix allows a link between documents.
 
-    If a set of x and one of y shingles reach the threshold t, they share at least
-    t * (x + y) / (1 + t) of them, all but t * max(x, y) of those among their rare ones.
+    Each entry carries the smallest and largest set of its group.  If a set of x and one
+    of y shingles reach the threshold t, they share at least t * (x + y) / (1 + t) of
+    them, all but t * max(x, y) of those among their rare ones.
     """
-    met = matrix.groupBy("shingle").agg(F.sort_array(F.collect_set("g")).alias("g")).where(F.size("g") > 1)
+    t = percent / 100
+    met = matrix.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("g", "low", "high"))).alias("g")).where(F.size("g") > 1)
     pairs = (
         met.select("g", F.posexplode("g").alias("at", "h")).where("at > 0")
-        .select("h", F.explode(F.slice("g", F.lit(1), F.col("at"))).alias("g"))
+        .select("h", F.explode(F.filter(F.slice("g", F.lit(1), F.col("at")), lambda g: (
+            (g["high"] >= t * F.col("h.low") - 1e-6) & (F.col("h.high") >= t * g["low"] - 1e-6)))).alias("g"))
         .groupBy("g", "h").agg(F.count("*").alias("shared"))
     )
-    t = percent / 100
     least = lambda small, large: t / (1 + t) * (F.col(small) + F.col(large)) - t * F.col(large)
-    return (
-        pairs.join(sizes.toDF("g", "g_low", "g_high"), "g").join(sizes.toDF("h", "h_low", "h_high"), "h")
-        .where((F.col("g_high") >= t * F.col("h_low") - 1e-6) & (F.col("h_high") >= t * F.col("g_low") - 1e-6))
-        .where(F.col("shared") >= F.least(least("g_low", "h_high"), least("h_low", "g_high")) - 1e-6)
-        .select("g", "h")
-    )
+    return pairs.where(F.col("shared") >= F.least(least("g.low", "h.high"), least("h.low", "g.high")) - 1e-6).select(
+        F.col("g.g").alias("g"), F.col("h.g").alias("h"))
 
 
 def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id",
@@ -174,14 +172,15 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id",
     members = materialize(classes.select("id", "n", "set_a", "set_b").join(grouped, "id", "left").withColumn("g", F.coalesce("component_id", "id")).drop("component_id"))
     sizes = members.groupBy("g").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     matrix = filled.select(F.col("doc_id").alias("id"), "set_a", "set_b", "rare").join(
-        members.drop("n"), ["id", "set_a", "set_b"]).select("g", F.explode("rare").alias("shingle"))
-    opened = materialize(_group_pairs(matrix, sizes, percent))
+        members.join(sizes, "g").drop("n"), ["id", "set_a", "set_b"]).select("g", "low", "high", F.explode("rare").alias("shingle"))
+    opened = materialize(_group_pairs(matrix, percent))
     t = percent / 100
     pairs = (
         opened.join(members.select("g", F.col("id").alias("a"), F.col("n").alias("x")), "g")
         .join(members.select(F.col("g").alias("h"), F.col("id").alias("b"), F.col("n").alias("y")), "h")
         .where((F.col("x") >= t * F.col("y") - 1e-6) & (F.col("y") >= t * F.col("x") - 1e-6)).select("a", "b")
     )
+
     links = links.union(_verified(docs, materialize(pairs), width, percent))
     # An id that comes with several texts belongs to the classes of all of them.
     named = filled.select("doc_id", "set_a", "set_b").join(classes.select("set_a", "set_b", "id"), ["set_a", "set_b"])
