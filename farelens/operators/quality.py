@@ -56,15 +56,23 @@ def flow_pairs(valid_tickets: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 def flow_imbalance(pairs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Flag pairs differing by more than both tolerances (strict comparisons).
 
+    Both tests compare whole passengers, so a pair exactly on a tolerance is not flagged.
+
     The percent test is relative to the back direction; a one-way route (back = 0)
     passes it.
     """
     tol = settings.flow
-    diff = F.col("fwd_pax_day") - F.col("back_pax_day")
+    days = quarter_days_col(F.col("year"), F.col("quarter"))
+    scale = F.lit(float(settings.sample_scale))
+    # Daily passengers are whole sampled passengers times scale by days; undo that.
+    forward, back = (F.round(F.col(c) * days / scale) for c in ("fwd_pax_day", "back_pax_day"))
+    gap = F.abs(forward - back)
+    diff = (forward - back) * scale / days
     pct = ratio(F.col("fwd_pax_day"), F.col("back_pax_day")) - F.lit(1.0)
     out = pairs.withColumns({"diff": diff, "pct_diff": pct})
-    flagged = (F.abs(F.col("diff")) > F.lit(float(tol.quantity))) & (
-        (F.col("back_pax_day") == 0) | (F.abs(F.col("pct_diff")) > F.lit(float(tol.percent_fraction)))
+    millionths = float(round(tol.percent_fraction * 1_000_000))
+    flagged = (gap * scale > F.lit(float(tol.quantity)) * days) & (
+        (back == 0) | (gap * F.lit(1e6) > back * F.lit(millionths))
     )
     return out.withColumn("flagged", F.coalesce(flagged, F.lit(False)))
 
@@ -102,17 +110,17 @@ fsum AS (
 ),
 fpairs AS (
     SELECT source_file, year, quarter, airport_a, airport_b, airport_a || '-' || airport_b AS route,
-           CAST(fwd AS DOUBLE) * 10 / d AS fwd_pax_day, CAST(back AS DOUBLE) * 10 / d AS back_pax_day
+           CAST(fwd AS DOUBLE) * 10 / d AS fwd_pax_day, CAST(back AS DOUBLE) * 10 / d AS back_pax_day, fwd, back, d
     FROM (SELECT *, date_diff('day', make_date(year, quarter * 3 - 2, 1),
                      CAST(make_date(year, quarter * 3 - 2, 1) + INTERVAL 3 MONTH AS DATE)) AS d FROM fsum)
 ),
 fflags AS (
-    SELECT *, fwd_pax_day - back_pax_day AS diff,
+    SELECT *, CAST(fwd - back AS DOUBLE) * 10 / d AS diff,
            fwd_pax_day / nullif(back_pax_day, 0) - 1 AS pct_diff
     FROM fpairs
 ),
 fflagged AS (
-    SELECT *, abs(diff) > 5 AND (back_pax_day = 0 OR abs(pct_diff) > 0.05) AS flagged FROM fflags
+    SELECT *, 10 * abs(fwd - back) > 5 * d AND (back = 0 OR 100 * abs(fwd - back) > 5 * back) AS flagged FROM fflags
 ),
 fsummary AS (
     SELECT source_file, year, quarter, CAST(count(*) AS BIGINT) AS pairs,
@@ -122,7 +130,7 @@ fsummary AS (
 )
 """
 
-FLOW_PAIRS_SQL = FLOW_CTES + "SELECT * FROM fpairs"
+FLOW_PAIRS_SQL = FLOW_CTES + "SELECT * EXCLUDE (fwd, back, d) FROM fpairs"
 FLOW_IMBALANCE_SQL = (
     FLOW_CTES + "SELECT source_file, airport_a, airport_b, diff, pct_diff, flagged FROM fflagged"
 )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions import with_global_position
+from farelens.functions import materialize, with_global_position
 from farelens.operators.prepare import KEY
 from farelens.settings import DEFAULT_SETTINGS, Settings
 
@@ -78,7 +78,6 @@ REPORT_COLUMNS: tuple[tuple[str, str, str], ...] = (
     ("Metro's distance total yield premium", "metros_distance_total_yield_premium", PRUNED),
 )
 
-POSITION_LABEL = "Report position"
 REPORT_ORDER = ("origin_metro", "dest_metro", "carrier", "origin", "dest", "nonstop_miles")
 # Endpoint kinds the report reads; the dest-airport values are never reported.
 REPORT_ENDPOINT_KINDS = ("origin", "origin_metro", "dest_metro")
@@ -116,6 +115,11 @@ def labelled(blended: DataFrame) -> DataFrame:
     return blended.select(*[F.col(c).alias(label) for label, c, _ in REPORT_COLUMNS])
 
 
+def in_report_order(rows: DataFrame) -> DataFrame:
+    """Rows sorted across all partitions, written first so that sampling for the sort does not repeat the joins."""
+    return materialize(rows).orderBy(*[F.col(c).asc() for c in REPORT_ORDER])
+
+
 def with_report_position(rows: DataFrame) -> DataFrame:
     """Number report rows 1..n by metro pair, carrier, airports and distance (binary text order)."""
     return with_global_position(rows, [F.col(c).asc() for c in REPORT_ORDER], name="report_position")
@@ -261,7 +265,7 @@ full_rows AS (
         "two_population_blend": ctes + "SELECT * FROM blended",
         "report_columns": ctes + f"SELECT {labels} FROM blended",
         "market_report": ctes
-        + f'SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS "{POSITION_LABEL}", {labels} FROM blended',
+        + f"SELECT {labels} FROM blended ORDER BY {order}",
         "report_thresholds": ctes
         + "SELECT origin, dest, carrier, nonstop_miles, metro_share, pax_day, metro_pax_day FROM full_rows",
         "report_order": ctes

@@ -383,7 +383,7 @@ def report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.report_order(job(spark, tables_dir).report_rows)
+    return report.report_order(job(spark, tables_dir).passing(report.FULL))
 
 
 def report_row_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +391,7 @@ def report_row_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled, numbered report computed from the stored ticket table."""
+    """The labelled, sorted report computed from the stored ticket table."""
     return job(spark, tables_dir).report
 
 
@@ -412,7 +412,7 @@ REPORT_SINK_COLUMNS = {
 
 def report_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ordered report rows as labelled CSV (twice, to show the overwrite) and read them back."""
-    rows = report.report_order(job(spark, tables_dir).report_rows)
+    rows = report.report_order(job(spark, tables_dir).passing(report.FULL))
     labelled = rows.select(*[F.col(c).alias(label) for c, (label, _) in REPORT_SINK_COLUMNS.items()])
     path = scratch_path(spark, "report-csv")
     write_report_csv(labelled, path)

@@ -111,6 +111,11 @@ class ReportJob:
     def floored(self, population: str, kinds: Sequence[str] = endpoints.ENDPOINT_KINDS) -> DataFrame:
         return report.report_thresholds(self.enriched(population, kinds), self.settings)
 
+    def passing(self, population: str) -> DataFrame:
+        """Rows of a population that pass the report floors, with only what the floors read."""
+        pop = self.population if population == report.FULL else self.pruned_population
+        return report.report_thresholds(markets.with_metro_metrics(markets.by_pair(pop)), self.settings)
+
     @cached_property
     def report_rows(self) -> DataFrame:
         """Report rows: the full population after the report floors (kinds the report reads)."""
@@ -126,15 +131,13 @@ class ReportJob:
 
     @cached_property
     def report(self) -> DataFrame:
-        """The labelled report with its ``Report position``, numbered in report order."""
-        numbered = report.with_report_position(self.blended)
-        return numbered.select(
-            F.col("report_position").alias(report.POSITION_LABEL),
-            *[F.col(c).alias(label) for label, c, _ in report.REPORT_COLUMNS],
-        )
+        """The 52 labelled columns, sorted in report order."""
+        return report.labelled(report.in_report_order(self.blended))
 
     def row_set(self) -> DataFrame:
-        return report.report_row_set(self.report_rows, self.pruned_population, self.pruned_report_rows)
+        return report.report_row_set(
+            self.passing(report.FULL), self.pruned_population, self.passing(report.PRUNED)
+        )
 
     def flow_check(self) -> DataFrame:
         """Per-file directional flow summary of the same tickets."""
@@ -165,7 +168,7 @@ class ReportJob:
         base_rows, markets_n, after_row_floor = pop_counts["rows"], pop_counts["markets"], pop_counts["after_row_floor"]
         run = self.pruning_run
         pruned_rows = run.trace[-1][1]
-        report_rows = self.report_rows.count()
+        report_rows = self.passing(report.FULL).count()
         report_rows_pruned = self.row_set().where(F.col("has_pruned_values")).count()
         flags = quality.flow_imbalance(
             quality.flow_pairs(valid_carriers(self.tickets, self.settings), self.settings), self.settings
