@@ -127,13 +127,14 @@ def train(df: DataFrame, text: str = "text", label: str = "toxic") -> Grammar:
     A stem is the start of a word, or a whole one.  It counts as an insult if its share of
     toxic texts is too high for chance, given how many stems are examined.  Near copies
     would all show the same words, so only one text of each family, recognised by the
-    lowest hash of its long words, is counted.  Without labelled texts only threats are found.
+    lowest hash of its word pairs, is counted.  Without labelled texts only threats are found.
     """
-    words = F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 4))
-    long_words = F.filter(words, lambda w: F.length(w) >= 8)
+    line = F.split(F.lower(text), r"[^\p{L}]+")
+    words = F.array_distinct(F.filter(line, lambda w: F.length(w) >= 4))
+    neighbours = F.zip_with(line, F.slice(line, F.lit(2), F.size(line)), lambda a, b: F.xxhash64(a, b))
     rows = df.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"), words.alias("words"),
-        F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64(text)).alias("family"))
+        F.array_min(neighbours).alias("family"))
     rows = materialize(rows.dropDuplicates(["family", "toxic"]))
     total = rows.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not total["toxic"] or total["toxic"] == total["n"]:

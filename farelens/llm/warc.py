@@ -22,7 +22,7 @@ RECORDS = ("record_type string, record_id string, refers_to string, target_uri s
            "source_digest string, digest_valid boolean, block_digest string, body string, record string")
 _NAMES = [c.split()[0] for c in RECORDS.split(", ")]
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head|title)\b.*?</\1\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
