@@ -20,15 +20,33 @@ from farelens.llm.arrowmap import with_batch_columns
 from farelens.llm.components import connected_components
 
 COSINE = 0.93
-BLOCK_ROWS = 2048
+# A block travels once for each block it meets, so larger ones move less data.
+BLOCK_ROWS = 8192
 # At most about this many pivots are sent to the tasks.
 MAX_PIVOTS = 4096
 RADII = (1.0, 0.5, 0.25, 0.125)
-_STEP = 1 << 16
+# Distances computed at once between the nodes of two trees, and leaf pairs handed on at once.
+_CELLS, _PAIRS = 1 << 20, 1 << 16
+_CENTRES = 64
 
 
 def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * np.einsum("ij,ij->i", x, y)))
+    """Distance of each unit vector in x to each one in y."""
+    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (x @ y.T)))
+
+
+def _cover(unit: np.ndarray, members: np.ndarray, radius: float):
+    """Divide members among centres: the first one left takes all that lie within the radius."""
+    while len(members):
+        gaps = _apart(unit[members[:_CENTRES]], unit[members])
+        free = np.ones(len(members), dtype=bool)
+        for k, gap in enumerate(gaps):
+            if free[k]:
+                near = free & (gap <= radius)
+                near[k] = True
+                yield members[near], float(gap[near].max())
+                free &= ~near
+        members = members[free]
 
 
 class CoverTree:
@@ -42,47 +60,67 @@ class CoverTree:
             below, below_reach, first = [], [], []
             for members in nodes:
                 first.append(len(below))
-                while len(members) > 1 and radius:
-                    gap = _apart(unit[members], unit[members[:1]])
-                    near = gap <= radius
-                    near[0] = True
-                    below.append(members[near])
-                    below_reach.append(float(gap[near].max()))
-                    members = members[~near]
-                below += [members[k : k + 1] for k in range(len(members))]
-                below_reach += [0.0] * len(members)
+                if radius and len(members) > 1:
+                    for part, far in _cover(unit, members, radius):
+                        below.append(part)
+                        below_reach.append(far)
+                else:
+                    below += [members[k : k + 1] for k in range(len(members))]
+                    below_reach += [0.0] * len(members)
             first.append(len(below))
             self.levels.append((np.array([m[0] for m in nodes]), np.array(reach), np.array(first[:-1]), np.diff(first)))
             nodes, reach = below, below_reach
         self.leaves = np.array([m[0] for m in nodes])
 
 
+def _children(first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Child nodes of some nodes, and the place of each child's parent among them."""
+    parent = np.repeat(np.arange(len(first)), number)
+    return np.arange(len(parent)) + (first - np.cumsum(number) + number)[parent], parent
+
+
 def close_pairs(a: CoverTree, b: CoverTree, limit: float):
-    """Yield arrays of leaf pairs (row in a, row in b) that may lie within ``limit``."""
-    todo = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    """Yield arrays of leaf pairs (row in a, row in b) that may lie within ``limit``.
+
+    Each step takes some nodes of both trees and a matrix that says which pairs of their
+    parents are still open.
+    """
+    root = np.zeros(1, dtype=np.int64)
+    todo = [(0, root, root, np.ones((1, 1), dtype=bool), root, root)]
     while todo:
-        level, i, j = todo.pop()
-        if len(i) > _STEP:
-            todo += [(level, i[k : k + _STEP], j[k : k + _STEP]) for k in range(0, len(i), _STEP)]
-            continue
+        level, i, j, open_above, up_i, up_j = todo.pop()
+        near = open_above[np.ix_(up_i, up_j)]
         if level == len(a.levels):
-            yield a.leaves[i], b.leaves[j]
+            x, y = np.nonzero(near)
+            for k in range(0, len(x), _PAIRS):
+                yield a.leaves[i[x[k : k + _PAIRS]]], b.leaves[j[y[k : k + _PAIRS]]]
             continue
         (ca, ra, fa, na), (cb, rb, fb, nb) = a.levels[level], b.levels[level]
-        near = _apart(a.unit[ca[i]], b.unit[cb[j]]) <= ra[i] + rb[j] + limit + 1e-6
-        i, j = i[near], j[near]
-        # Children of both nodes, each with each; a few node pairs at a time keep this small.
-        sizes = na[i] * nb[j]
-        cuts = np.searchsorted(np.cumsum(sizes), np.arange(_STEP, sizes.sum(), _STEP))
-        for some_i, some_j, n in zip(np.split(i, cuts), np.split(j, cuts), np.split(sizes, cuts)):
-            if len(some_i):
-                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                width = np.repeat(nb[some_j], n)
-                todo.append((level + 1, np.repeat(fa[some_i], n) + within // width, np.repeat(fb[some_j], n) + within % width))
+        near &= _apart(a.unit[ca[i]], b.unit[cb[j]]) <= ra[i][:, None] + rb[j] + limit + 1e-6
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if len(rows):
+            i, j, near = i[rows], j[columns], near[np.ix_(rows, columns)]
+            (i, up_i), (j, up_j) = _children(fa[i], na[i]), _children(fb[j], nb[j])
+            height = max(1, _CELLS // len(j))
+            todo += [(level + 1, i[k : k + height], j, near, up_i[k : k + height], up_j) for k in range(0, len(i), height)]
+
+
+def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join linked rows; ``root`` names the first row of each row's group."""
+    while True:
+        x, y = root[i], root[j]
+        apart = x != y
+        if not apart.any():
+            return
+        i, j = i[apart], j[apart]
+        np.minimum.at(root, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def _links(table: pa.Table, cosine: float) -> pa.Table:
     """Weighted link counts of the vectors of two blocks, and a smallest linked id for each."""
+    table = table.sort_by("id")
     ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
     side = table["side"].to_numpy()
     raw = (table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
@@ -92,7 +130,7 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
     right = np.flatnonzero(side == 1) if (side == 1).any() else left
     one = CoverTree(unit[left])
     two = one if right is left else CoverTree(unit[right])
-    found, count = [], np.zeros(len(ids), dtype=np.int64)
+    count, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
     for i, j in close_pairs(one, two, float(np.sqrt(2 - 2 * cosine))):
         i, j = left[i], right[j]
         if right is left:
@@ -101,17 +139,9 @@ def _links(table: pa.Table, cosine: float) -> pa.Table:
         i, j = i[alike], j[alike]
         np.add.at(count, i, copies[j])
         np.add.at(count, j, copies[i])
-        found.append((i, j))
-    least = ids.copy()
-    i, j = (np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
-    while len(i):
-        before = least.copy()
-        np.minimum.at(least, i, before[j])
-        np.minimum.at(least, j, before[i])
-        if (least == before).all():
-            break
+        _merge(root, i, j)
     linked = count > 0
-    return pa.table({"id": ids[linked], "n": count[linked], "least": least[linked]})
+    return pa.table({"id": ids[linked], "n": count[linked], "least": ids[root[linked]]})
 
 
 def _blocks(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
