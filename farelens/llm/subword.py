@@ -10,15 +10,18 @@ from __future__ import annotations
 import re
 from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r" (?=\S)")
 _UNEVEN = re.compile(r" (?:\s|$)")
 # A Latin word with the marks that follow it, by far the most common piece.
-_PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u024f]+)([.,;:!?*#$%&|()\"-]*)")
+_LATIN = r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u024f]+)([.,;:!?*#$%&|()\"-]*)"
+# One such word, or the last word of a line and the first of the next.
+_PLAIN = re.compile(rf"{_LATIN}(?:\n{_LATIN})?")
 # Vocabularies write each byte as a visible character: itself if it has one in Latin-1,
 # else the next unused one from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,6 +31,17 @@ MAX_PIECES = 1_200_000
 _JOINED = 2000
 
 
+def _cut(texts: list[str]) -> pa.ListArray:
+    """Pieces of each text, cut at every space that a visible character follows."""
+    uneven = np.fromiter((_UNEVEN.search(t) is not None for t in texts), bool, len(texts))
+    pieces = pc.split_pattern(pa.array(["" if u else t for t, u in zip(texts, uneven)], pa.string()), " ")
+    if not uneven.any():
+        return pieces
+    others = pa.array([_CUT.split(texts[k]) for k in np.flatnonzero(uneven)], pieces.type)
+    order = np.where(uneven, len(texts) + np.cumsum(uneven) - 1, np.arange(len(texts)))
+    return pa.concat_arrays([pieces, others]).take(pa.array(order))
+
+
 class PieceEncoder:
     """Encodes lists of texts; reserved token strings inside a text are ordinary text."""
 
@@ -42,7 +56,7 @@ class PieceEncoder:
     def _forget(self) -> None:
         self._pieces: dict[str, int] = {}
         self._words: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {"": b""}
+        self._marks: dict[str, bytes] = {}
         self._ids, self._ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -62,22 +76,28 @@ class PieceEncoder:
                 out += self._encode([" " + p for p in some])
         return out
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word of Latin letters after a space: the model's own merges, directly."""
-        word = f" {word}" if self._keeps_space else word.lower()
-        if word not in self._words:
+    def _word(self, word: str, marks: str, space: str = " ") -> bytes:
+        """Ids of a word of Latin letters, by the model's own merges, and of its marks."""
+        word = space + word if self._keeps_space else word.lower()
+        ids = self._words.get(word)
+        if ids is None:
             visible = "".join(map(_BYTE_LETTERS.__getitem__, word.encode()))
-            self._words[word] = array("I", [t.id for t in self._tokenizer.model.tokenize(visible)]).tobytes()
-        return self._words[word]
+            ids = self._words[word] = array("I", [t.id for t in self._tokenizer.model.tokenize(visible)]).tobytes()
+        return ids + self._between(marks) if marks else ids
+
+    def _between(self, marks: str) -> bytes:
+        """Ids of the marks or the line feed between words."""
+        if marks not in self._marks:
+            self._marks[marks] = array("I", self._encode([marks])[0]).tobytes()
+        return self._marks[marks]
 
     def _learn(self, pieces: list[str]) -> None:
         ids, odd = [], []
         for piece in pieces:
             if plain := _PLAIN.fullmatch(piece):
-                word, marks = plain.groups()
-                if marks not in self._marks:
-                    self._marks[marks] = array("I", self._encode([marks])[0]).tobytes()
-                ids.append(self._word(word) + self._marks[marks])
+                word, marks, below, below_marks = plain.groups()
+                found = self._word(word, marks)
+                ids.append(found + self._between("\n") + self._word(below, below_marks, "") if below else found)
             else:
                 ids.append(None)
                 odd.append(piece)
@@ -101,17 +121,20 @@ class PieceEncoder:
         """Ids of all texts, each followed by ``end_id``, and where each text starts."""
         if len(self._pieces) > MAX_PIECES:
             self._forget()
-        cut = [_CUT.split(t) if _UNEVEN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        heads = self._encode([c[0] for c in cut])
-        rest = [c[1:] for c in cut]
-        unknown = set(chain.from_iterable(rest)).difference(self._pieces)
-        if unknown:
-            self._learn(list(unknown))
-        piece = np.fromiter(map(self._pieces.__getitem__, chain.from_iterable(rest)), np.int64)
+        cut = _cut([t or "" for t in texts])
+        pieces, firsts = cut.flatten(), np.asarray(cut.offsets)
+        heads = self._encode(pieces.take(pa.array(firsts[:-1])).to_pylist())
+        follows = np.ones(len(pieces), dtype=bool)
+        follows[firsts[:-1]] = False
+        rest = pieces.filter(pa.array(follows)).dictionary_encode()
+        distinct = rest.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if unknown := [p for p in distinct if p not in self._pieces]:
+            self._learn(unknown)
+        piece = np.fromiter(map(self._pieces.__getitem__, distinct), np.int64, len(distinct))[np.asarray(rest.indices)]
         sizes = self._ends[piece] - self._ends[piece - 1]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         body = self._ids[np.repeat(self._ends[piece - 1] - ends[:-1], sizes) + np.arange(ends[-1])]
-        bounds = ends[np.concatenate([[0], np.cumsum([len(r) for r in rest])])]
+        bounds = ends[firsts - np.arange(len(firsts))]
         parts, starts, end = [], [0], np.array([end_id], np.uint32)
         for head, first, last in zip(heads, bounds[:-1], bounds[1:]):
             parts += [np.array(head, np.uint32), body[first:last], end]
