@@ -9,7 +9,7 @@ part of a shard, and all others in a fixed number of parcels by their hash.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.execution import materialize
@@ -21,7 +21,8 @@ PARCELS = 8192
 OWN_PLACE = 1 / 64
 # A group of copies larger than this part of a shard is split, or no balance is possible.
 SPLIT_FROM = 1 / 4
-# Copies are dealt to the parts by hash, which is only even for many of them.
+# Fewer copies than this stay together if they fit a shard and are light in bytes: so few
+# rows more in one shard cost its readers nothing.
 SPLIT_ROWS = 500
 CELLS = 256
 # Bytes come first: readers of a shard wait for its bytes, and a tiny text weighs far more
@@ -38,6 +39,16 @@ def place(demands: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
+def _numbered(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0: those of each cell behind the cells before it."""
+    before = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = df.groupBy(key, "cell").agg(F.count("*").alias("n")).select(
+        key, "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
+    within = F.row_number().over(Window.partitionBy(key, "cell").orderBy(*order))
+    return df.withColumn("within", within).join(F.broadcast(cells), [key, "cell"]).withColumn(
+        name, F.col("ahead") + F.col("within") - 1).drop("cell", "within", "ahead")
+
+
 def balanced_shards(df: DataFrame, text: str = "text", key: str = "doc_id", shards: int = SHARDS) -> DataFrame:
     """Columns row_key, size (UTF-8 bytes plus 8), text_crc32, shard and slot of every row.
 
@@ -48,6 +59,7 @@ def balanced_shards(df: DataFrame, text: str = "text", key: str = "doc_id", shar
     rows = df.select(
         F.col(key).alias("row_key"), F.octet_length(body).cast("long").alias("bytes"), F.crc32(body).alias("text_crc32"),
         (F.length(body) - F.length(F.replace(body, F.lit(" "))) + 1).cast("long").alias("words"), F.xxhash64(body).alias("group"),
+        F.monotonically_increasing_id().alias("position"),
     ).withColumn("size", F.col("bytes") + 8)
     rows = materialize(rows.drop("bytes"))
     measures = ["size", "words", "rows"]
@@ -57,9 +69,9 @@ def balanced_shards(df: DataFrame, text: str = "text", key: str = "doc_id", shar
     if not whole["rows"]:
         return rows.select("row_key", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     share = F.greatest(*[F.col(m) / whole[m] for m in measures]) * shards
+    too_heavy = (F.col("size") / whole["size"] * shards > SPLIT_FROM) | (share > 1) | ((share > SPLIT_FROM) & (F.col("rows") >= SPLIT_ROWS))
     heavy = groups.where(share > OWN_PLACE).withColumn(
-        "chunks", F.when((share > SPLIT_FROM) & (F.col("rows") >= SPLIT_ROWS), F.ceil(share / SPLIT_FROM)).otherwise(1))
-    heavy = heavy.collect()
+        "chunks", F.when(too_heavy, F.least("rows", F.ceil(share / SPLIT_FROM))).otherwise(1)).collect()
     # Numbers below PARCELS are parcels; each chunk of a heavy group has one of its own.
     demands, first, starts = np.zeros((PARCELS, 3)), PARCELS, []
     parcel = F.pmod("group", F.lit(PARCELS))
@@ -67,21 +79,20 @@ def balanced_shards(df: DataFrame, text: str = "text", key: str = "doc_id", shar
         demands[r["parcel"]] = [r[m] / whole[m] for m in measures]
     for r in heavy:
         starts.append((r["group"], first, r["chunks"]))
-        demands = np.concatenate([demands, np.repeat([[r[m] / whole[m] / r["chunks"] for m in measures]], r["chunks"], axis=0)])
+        # Copies are dealt in turn, so the first chunks have one more if they do not come out even.
+        copies = (r["rows"] + r["chunks"] - 1 - np.arange(r["chunks"])) // r["chunks"]
+        demands = np.concatenate([demands, np.outer(copies / r["rows"], [r[m] / whole[m] for m in measures])])
         first += r["chunks"]
     session = df.sparkSession
     units = session.createDataFrame([(k, int(s)) for k, s in enumerate(place(demands, shards))], "unit long, shard int")
     own = session.createDataFrame(starts, "group long, first long, chunks long")
-    spread: Column = F.xxhash64("row_key", "text_crc32")
+    owned = rows.join(F.broadcast(own), "group", "left")
+    split = owned.where("chunks > 1").withColumn("cell", F.pmod(F.hash("position"), F.lit(CELLS)))
+    dealt = _numbered(split, "group", ["position"], "copy").withColumn("unit", F.col("first") + F.col("copy") % F.col("chunks"))
+    whole_groups = owned.where("chunks IS NULL OR chunks = 1").withColumn("unit", F.coalesce("first", parcel))
+    columns = ["row_key", "size", "text_crc32", "unit"]
     placed = materialize(
-        rows.join(F.broadcast(own), "group", "left")
-        .withColumn("unit", F.coalesce(F.col("first") + F.pmod(spread, F.col("chunks")), parcel))
+        whole_groups.select(columns).union(dealt.select(columns))
         .join(F.broadcast(units), "unit").withColumn("cell", F.pmod(F.hash("row_key", "text_crc32"), F.lit(CELLS)))
         .select("row_key", "size", "text_crc32", "shard", "cell"))
-    # Slots are numbered in each cell of a shard, behind the rows of the cells before it.
-    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = placed.groupBy("shard", "cell").agg(F.count("*").alias("n")).select(
-        "shard", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
-    within = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("row_key", "text_crc32"))
-    return placed.withColumn("within", within).join(F.broadcast(cells), ["shard", "cell"]).select(
-        "row_key", "size", "text_crc32", "shard", (F.col("ahead") + F.col("within") - 1).alias("slot"))
+    return _numbered(placed, "shard", ["row_key", "text_crc32"], "slot").select("row_key", "size", "text_crc32", "shard", "slot")
