@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Five small transducers read the words of a text: insults, threats, targets (who is
-addressed), negation and reported speech.  Composed, they emit one match per insult or
+Small transducers read the words of a text: insults, threats, targets (who is addressed,
+before or after the threat), negation and reported speech.  Composed, they emit one match per insult or
 threat, marked with what surrounds it in its clause, so "you are a X", "not a X" and
 "she said: X" weigh differently.  Insult stems and the weight of each kind of match are
 learned from labelled texts; every weight is the share of toxic texts among those that
@@ -23,16 +23,26 @@ from farelens.functions.execution import materialize
 from farelens.llm.arrowmap import with_batch_columns
 
 # Closed word classes of the grammar in English, German, French and Spanish.
-TARGETS = "you your youre u they them these those he she du dich dir ihr euch sie tu toi vous ils elles ellos ellas tú ustedes vosotros"
+TARGETS = "you your youre u they them these those he she du ihr tu toi ils elles ellos ellas tú ustedes vosotros"
+# Targets that German, French and Spanish put before the verb of a threat ("ich werde dich
+# umbringen").  Those that can also be its subject count only directly before it.
+OBJECTS = "dich dir euch te os"
+SUBJECTS_OR_OBJECTS = "sie vous"
 NEGATIONS = "not no never isnt arent dont nobody nicht kein keine keinen nie ne pas jamais aucun aucune nunca ningún ninguna tampoco"
 REPORTS = "said says say called calls quoted quote wrote reported sagte sagt nannte schrieb dit disait écrit appelle dijo dice llamó escribió"
 THREATS = "kill hurt beat shoot stab burn destroy strangle töten umbringen schlagen verbrennen tuer frapper brûler poignarder matar golpear quemar apuñalar"
+# Spanish also writes verb and target as one word.
+AIMED_THREATS = " ".join(verb + target for verb in ("matar", "golpear", "quemar", "apuñalar") for target in ("te", "os"))
 
-WORD, BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT = range(7)
+SYMBOLS = range(10)
+WORD, BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, SUBJECT_OR_OBJECT, AIMED_THREAT = SYMBOLS
+ANY_TARGET = (TARGET, OBJECT, SUBJECT_OR_OBJECT)
 # How many words a negation, a target or a threat reaches.
 NEGATION_REACH, TARGET_REACH, THREAT_REACH = 3, 5, 3
 # The labelled texts to learn from are a random sample of about this many.
 TRAINING_ROWS = 40_000
+# State of the transducers before the first word.
+START = (0, 0, 0, 0, 0)
 STEM_LENGTHS = (4, 5, 6, 8, 64)
 # The chance that any of the examined stems passes for an insult by accident.
 STEM_ERROR = 0.01
@@ -46,27 +56,29 @@ PRIOR_TEXTS = 10
 _TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 
 
-def _reach(trigger: int, reach: int):
-    """Transducer that is on for ``reach`` words after ``trigger``, up to the clause end."""
-    return lambda state, symbol: 0 if symbol == BREAK else reach if symbol == trigger else max(0, state - 1)
+def _reach(reaches: dict[int, int]):
+    """Transducer that is on for so many words after each trigger, up to the clause end."""
+    return lambda state, symbol: 0 if symbol == BREAK else max(reaches.get(symbol, 0), state - 1)
 
 
 def compose() -> dict[tuple[tuple[int, ...], int], tuple[tuple[int, ...], str]]:
     """The transition table of all transducers together: (state, symbol) to (state, match)."""
     parts = (
-        _reach(NEGATION, NEGATION_REACH),
+        _reach({NEGATION: NEGATION_REACH}),
         lambda on, symbol: int(symbol != BREAK and (on or symbol == REPORT)),  # to the clause end
-        _reach(TARGET, TARGET_REACH),
-        _reach(THREAT, THREAT_REACH),
+        _reach(dict.fromkeys(ANY_TARGET, TARGET_REACH)),
+        _reach({THREAT: THREAT_REACH}),
+        _reach({OBJECT: TARGET_REACH, SUBJECT_OR_OBJECT: 1}),
     )
-    table, todo = {}, [(0, 0, 0, 0)]
+    table, todo = {}, [START]
     while todo:
         state = todo.pop()
         if (state, WORD) in table:
             continue
-        for symbol in range(7):
+        for symbol in SYMBOLS:
             after = tuple(step(s, symbol) for step, s in zip(parts, state))
-            kind = "insult" if symbol == INSULT else "threat" if symbol == TARGET and state[3] else ""
+            threat = symbol == AIMED_THREAT or symbol in ANY_TARGET and state[3] or symbol == THREAT and state[4]
+            kind = "insult" if symbol == INSULT else "threat" if threat else ""
             if kind:
                 kind += " negated" if state[0] else " reported" if state[1] else " targeted" if state[2] and kind == "insult" else ""
             table[state, symbol] = after, kind
@@ -84,7 +96,11 @@ class Grammar:
 
     def __post_init__(self):
         self._table = compose()
-        self._closed = {w: s for s, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in words.split()}
+        classes = {
+            TARGET: TARGETS, OBJECT: OBJECTS, SUBJECT_OR_OBJECT: SUBJECTS_OR_OBJECTS, NEGATION: NEGATIONS, REPORT: REPORTS,
+            THREAT: THREATS, AIMED_THREAT: AIMED_THREATS,
+        }
+        self._closed = {w: s for s, words in classes.items() for w in words.split()}
         self._closed |= dict.fromkeys(".!?;\n", BREAK)
         self._symbols: dict[str, int] = {}
 
@@ -101,8 +117,8 @@ class Grammar:
             known[word] = self._closed.get(word) or (INSULT if self._stem(word) else WORD)
         symbols = [known[w] for w in words]
         found: dict[tuple[str, str], float] = {}
-        if INSULT in symbols or THREAT in symbols:
-            state = (0, 0, 0, 0)
+        if INSULT in symbols or THREAT in symbols or AIMED_THREAT in symbols:
+            state = START
             for word, symbol in zip(words, symbols):
                 state, kind = self._table[state, symbol]
                 if kind:
