@@ -14,7 +14,7 @@ quarters of the ticket data, each quarter consolidated on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import broadcast_if_small, quarter_days_col, ratio
@@ -68,6 +68,34 @@ def metro_concentration(population: DataFrame) -> DataFrame:
     return _concentration(population, PAIR, PAIR, "metro_pax_day")
 
 
+def merger_overlap(consolidated: DataFrame, days: int, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """For every two carriers that share a market: how much a merger would concentrate it.
+
+    ``consolidated`` has passengers per carrier-market row (see
+    :func:`~farelens.operators.prepare.consolidate_tickets`).  A merger raises a market's
+    Herfindahl-Hirschman index by twice the product of the two shares.
+    ``max_hhi_rise`` is the largest rise over the common markets and ``mean_hhi_rise``
+    their mean weighted by all daily passengers there.
+
+    Carriers are paired inside a market, after its tickets are added up, so a hub market
+    gives as many pairs as it has pairs of carriers.
+    """
+    carriers = consolidated.groupBy("origin", "dest", "carrier").agg(F.sum("passengers").alias("n")).where("carrier IS NOT NULL AND n > 0")
+    market = Window.partitionBy("origin", "dest")
+    carriers = carriers.withColumn("market_n", F.sum("n").over(market))
+    rivals = carriers.select("origin", "dest", F.col("carrier").alias("carrier_b"), F.col("n").alias("n_b"))
+    pairs = carriers.withColumnRenamed("carrier", "carrier_a").join(rivals, ["origin", "dest"]).where("carrier_a < carrier_b")
+    total = F.col("market_n").cast("double")
+    rise = F.lit(2.0) * F.col("n") * F.col("n_b") / (total * total)
+    scale = F.lit(settings.sample_scale)
+    return pairs.groupBy("carrier_a", "carrier_b").agg(
+        F.count("*").alias("overlap_markets"),
+        ratio(F.sum(F.col("n") + F.col("n_b")) * scale, F.lit(days)).alias("overlap_pax_day"),
+        F.max(rise).alias("max_hhi_rise"),
+        ratio(F.sum(rise * total), F.sum(total)).alias("mean_hhi_rise"),
+    )
+
+
 def ulcc_market_presence(population: DataFrame) -> DataFrame:
     """One row per directional market: the ULCCs' daily passengers and share, how many
     ULCCs fly it, and the average total fare (with ancillary fees) of ULCC and of other
@@ -273,3 +301,17 @@ SELECT origin, dest, market_pax_day, CAST(ulcc_carriers AS BIGINT) AS ulcc_carri
        ut / nullif(ulcc_pax_day, 0) AS ulcc_total_fare_pax,
        ot / nullif(op, 0) AS other_total_fare_pax
 FROM agg"""
+
+MERGER_OVERLAP_SQL = BASE_CTES + """,
+served AS (
+    SELECT origin, dest, carrier, sum(pax_day) AS p FROM rates
+    GROUP BY origin, dest, carrier HAVING sum(passengers) > 0
+),
+shares AS (
+    SELECT *, sum(p) OVER (PARTITION BY origin, dest) AS market_p FROM served
+)
+SELECT a.carrier AS carrier_a, b.carrier AS carrier_b, count(*) AS overlap_markets, sum(a.p + b.p) AS overlap_pax_day,
+       max(2 * (a.p / a.market_p) * (b.p / b.market_p)) AS max_hhi_rise,
+       sum(2 * (a.p / a.market_p) * (b.p / b.market_p) * a.market_p) / sum(a.market_p) AS mean_hhi_rise
+FROM shares a JOIN shares b ON a.origin = b.origin AND a.dest = b.dest AND a.carrier < b.carrier
+GROUP BY a.carrier, b.carrier"""

@@ -31,18 +31,18 @@ def adj_pax_miles() -> Column:
 def additive_sums(prefix: str) -> dict[str, Column]:
     """The additive measures every group metric is a ratio of, as aggregates.
 
-    Besides the daily sums, ``n`` and ``nm`` are the sampled passengers and
-    passenger-miles, from which distances are taken exactly.
+    ``e`` and ``em`` are whole passengers over ``d`` days and their miles, from which
+    daily passengers, shares and distances are taken exactly.
     """
     return {
-        f"{prefix}p": F.sum("pax_day"),
+        f"{prefix}e": F.sum("estimated_pax"),
+        f"{prefix}d": F.max("analysis_days"),
         f"{prefix}a": F.sum("adj_pax_day"),
         f"{prefix}r": F.sum("revenue_day"),
         f"{prefix}t": F.sum("total_revenue_day"),
         f"{prefix}pm": F.sum(pax_miles()),
         f"{prefix}am": F.sum(adj_pax_miles()),
-        f"{prefix}n": F.sum("passengers"),
-        f"{prefix}nm": F.sum(F.col("passengers") * F.col("nonstop_miles")),
+        f"{prefix}em": F.sum(F.col("estimated_pax") * F.col("nonstop_miles")),
     }
 
 
@@ -56,19 +56,20 @@ def with_market_metrics(population: DataFrame) -> DataFrame:
     w_market = Window.partitionBy(*PAIR, "origin", "dest")
     df = population.withColumns(row_fares(population)).withColumns(
         {
-            "__mp": F.sum("pax_day").over(w_market),
+            "__me": F.sum("estimated_pax").over(w_market),
             "__ma": F.sum("adj_pax_day").over(w_market),
             "__mr": F.sum("revenue_day").over(w_market),
             "__mt": F.sum("total_revenue_day").over(w_market),
         }
     )
     m = F.col("nonstop_miles")
+    market_pax_day = ratio(F.col("__me"), F.col("analysis_days"))
     df = df.withColumns(
         {
-            "market_pax_day": F.col("__mp"),
+            "market_pax_day": market_pax_day,
             "market_adj_pax_day": F.col("__ma"),
-            "market_fare_pax": ratio(F.col("__mr"), F.col("__mp")),
-            "market_total_fare_pax": ratio(F.col("__mt"), F.col("__mp")),
+            "market_fare_pax": ratio(F.col("__mr"), market_pax_day),
+            "market_total_fare_pax": ratio(F.col("__mt"), market_pax_day),
             "market_adj_fare_pax": ratio(F.col("__mt"), F.col("__ma")),
         }
     )
@@ -77,17 +78,17 @@ def with_market_metrics(population: DataFrame) -> DataFrame:
             "market_yield": ratio(F.col("market_fare_pax"), m),
             "market_total_yield": ratio(F.col("market_total_fare_pax"), m),
             "market_adj_total_yield": ratio(F.col("market_adj_fare_pax"), m),
-            "market_share": ratio(F.col("pax_day"), F.col("market_pax_day")),
+            "market_share": ratio(F.col("estimated_pax"), F.col("__me")),
             "market_fare_premium": ratio(F.col("fare_pax"), F.col("market_fare_pax")),
             "market_total_fare_premium": ratio(F.col("total_fare_pax"), F.col("market_total_fare_pax")),
             "market_total_flight_premium": ratio(F.col("adj_fare_pax"), F.col("market_adj_fare_pax")),
         }
-    ).drop("__mp", "__ma", "__mr", "__mt")
+    ).drop("__me", "__ma", "__mr", "__mt")
 
 
 def _carrier_metro_columns(p: str) -> dict[str, Column]:
     return {
-        "carrier_metro_pax_day": F.col(f"{p}p"),
+        "carrier_metro_pax_day": ratio(F.col(f"{p}e"), F.col(f"{p}d")),
         "carrier_metro_adj_pax_day": F.col(f"{p}a"),
         "carrier_metro_yield": ratio(F.col(f"{p}r"), F.col(f"{p}pm")),
         "carrier_metro_total_yield": ratio(F.col(f"{p}t"), F.col(f"{p}pm")),
@@ -96,14 +97,15 @@ def _carrier_metro_columns(p: str) -> dict[str, Column]:
 
 
 def _metro_columns(p: str) -> dict[str, Column]:
-    fare = ratio(F.col(f"{p}r"), F.col(f"{p}p"))
-    total_fare = ratio(F.col(f"{p}t"), F.col(f"{p}p"))
+    pax_day = ratio(F.col(f"{p}e"), F.col(f"{p}d"))
+    fare = ratio(F.col(f"{p}r"), pax_day)
+    total_fare = ratio(F.col(f"{p}t"), pax_day)
     adj_fare = ratio(F.col(f"{p}t"), F.col(f"{p}a"))
     # Σ(P·m)/ΣP with the daily scaling cancelled: integer passenger sums keep the
     # pair's distance exact, so it falls into the right band at a band edge.
-    distance = ratio(F.col(f"{p}nm"), F.col(f"{p}n"))
+    distance = ratio(F.col(f"{p}em"), F.col(f"{p}e"))
     return {
-        "metro_pax_day": F.col(f"{p}p"),
+        "metro_pax_day": pax_day,
         "metro_adj_pax_day": F.col(f"{p}a"),
         "metro_fare_pax": fare,
         "metro_total_fare_pax": total_fare,
@@ -115,10 +117,10 @@ def _metro_columns(p: str) -> dict[str, Column]:
     }
 
 
-def _metro_share_columns() -> dict[str, Column]:
+def _metro_share_columns(carrier: str, pair: str) -> dict[str, Column]:
     # The three "fare" premiums compare the carrier's metro yields with the pair's.
     return {
-        "metro_share": ratio(F.col("carrier_metro_pax_day"), F.col("metro_pax_day")),
+        "metro_share": ratio(F.col(f"{carrier}e"), F.col(f"{pair}e")),
         "metro_fare_premium": ratio(F.col("carrier_metro_yield"), F.col("metro_yield")),
         "metro_total_fare_premium": ratio(F.col("carrier_metro_total_yield"), F.col("metro_total_yield")),
         "metro_total_flight_premium": ratio(
@@ -135,30 +137,36 @@ def with_metro_metrics(population: DataFrame) -> DataFrame:
     sums_x = {k: v.over(w_pair) for k, v in additive_sums("__x").items()}
     df = population.withColumns({**sums_c, **sums_x})
     df = df.withColumns({**_carrier_metro_columns("__c"), **_metro_columns("__x")})
-    df = df.withColumns(_metro_share_columns())
+    df = df.withColumns(_metro_share_columns("__c", "__x"))
     return df.drop(*sums_c, *sums_x)
 
 
 def carrier_metro_yields(population: DataFrame) -> DataFrame:
     """One row per (origin_metro, dest_metro, carrier): traffic and distance-weighted yields."""
+    return _carrier_pairs(population).drop("__ce")
+
+
+def _carrier_pairs(population: DataFrame) -> DataFrame:
     sums = additive_sums("__c")
     agg = population.groupBy(*PAIR, "carrier").agg(*[v.alias(k) for k, v in sums.items()])
-    return agg.select(*PAIR, "carrier", *[c.alias(n) for n, c in _carrier_metro_columns("__c").items()])
+    return agg.select(*PAIR, "carrier", *[c.alias(n) for n, c in _carrier_metro_columns("__c").items()], "__ce")
 
 
 def metro_fares_yields(population: DataFrame) -> DataFrame:
     """One row per directional metro pair: traffic, fares, distance and yields."""
+    return _metro_pairs(population).drop("__xe")
+
+
+def _metro_pairs(population: DataFrame) -> DataFrame:
     sums = additive_sums("__x")
     agg = population.groupBy(*PAIR).agg(*[v.alias(k) for k, v in sums.items()])
-    return agg.select(*PAIR, *[c.alias(n) for n, c in _metro_columns("__x").items()])
+    return agg.select(*PAIR, *[c.alias(n) for n, c in _metro_columns("__x").items()], "__xe")
 
 
 def metro_share_premiums(population: DataFrame) -> DataFrame:
     """One row per (metro pair, carrier): share of the pair and yield premiums against it."""
-    carriers = carrier_metro_yields(population)
-    pairs = metro_fares_yields(population)
-    joined = carriers.join(pairs, on=list(PAIR), how="inner")
-    return joined.select(*PAIR, "carrier", *[c.alias(n) for n, c in _metro_share_columns().items()])
+    joined = _carrier_pairs(population).join(_metro_pairs(population), on=list(PAIR), how="inner")
+    return joined.select(*PAIR, "carrier", *[c.alias(n) for n, c in _metro_share_columns("__c", "__x").items()])
 
 
 def carrier_fares_yields(population: DataFrame) -> DataFrame:
@@ -245,18 +253,21 @@ rowy AS (
     FROM rowf
 ),
 msum AS (
-    SELECT origin, dest, sum(pax_day) AS mp, sum(adj_pax_day) AS ma, sum(revenue_day) AS mr,
+    SELECT origin, dest, sum(estimated_pax) AS me, sum(estimated_pax) / max(analysis_days) AS mp,
+           sum(adj_pax_day) AS ma, sum(revenue_day) AS mr,
            sum(total_revenue_day) AS mt
     FROM pop GROUP BY origin, dest
 ),
 csum AS (
-    SELECT origin_metro, dest_metro, carrier, sum(pax_day) AS cp, sum(adj_pax_day) AS ca,
+    SELECT origin_metro, dest_metro, carrier, sum(estimated_pax) AS ce,
+           sum(estimated_pax) / max(analysis_days) AS cp, sum(adj_pax_day) AS ca,
            sum(revenue_day) AS cr, sum(total_revenue_day) AS ct,
            sum(pax_day * nonstop_miles) AS cpm, sum(adj_pax_day * nonstop_miles) AS cam
     FROM pop GROUP BY origin_metro, dest_metro, carrier
 ),
 xsum AS (
-    SELECT origin_metro, dest_metro, sum(pax_day) AS xp, sum(adj_pax_day) AS xa,
+    SELECT origin_metro, dest_metro, sum(estimated_pax) AS xe,
+           sum(estimated_pax) / max(analysis_days) AS xp, sum(adj_pax_day) AS xa,
            sum(revenue_day) AS xr, sum(total_revenue_day) AS xt,
            sum(pax_day * nonstop_miles) AS xpm,
            sum(passengers) AS xn, sum(passengers * nonstop_miles) AS xnm
@@ -267,7 +278,7 @@ cm AS (
            cp AS carrier_metro_pax_day, ca AS carrier_metro_adj_pax_day,
            cr / nullif(cpm, 0) AS carrier_metro_yield,
            ct / nullif(cpm, 0) AS carrier_metro_total_yield,
-           ct / nullif(cam, 0) AS carrier_metro_adj_total_yield
+           ct / nullif(cam, 0) AS carrier_metro_adj_total_yield, ce
     FROM csum
 ),
 xm0 AS (
@@ -275,7 +286,7 @@ xm0 AS (
            xr / nullif(xp, 0) AS metro_fare_pax,
            xt / nullif(xp, 0) AS metro_total_fare_pax,
            xt / nullif(xa, 0) AS metro_adj_fare_pax,
-           xnm / nullif(xn, 0) AS metro_distance
+           xnm / nullif(xn, 0) AS metro_distance, xe
     FROM xsum
 ),
 xm AS (
@@ -286,7 +297,7 @@ xm AS (
     FROM xm0
 ),
 mm0 AS (
-    SELECT r.*, s.mp AS market_pax_day, s.ma AS market_adj_pax_day,
+    SELECT r.*, s.me, cm.ce, xm.xe, s.mp AS market_pax_day, s.ma AS market_adj_pax_day,
            s.mr / nullif(s.mp, 0) AS market_fare_pax,
            s.mt / nullif(s.mp, 0) AS market_total_fare_pax,
            s.mt / nullif(s.ma, 0) AS market_adj_fare_pax,
@@ -305,11 +316,11 @@ mm AS (
            market_fare_pax / nullif(nonstop_miles, 0) AS market_yield,
            market_total_fare_pax / nullif(nonstop_miles, 0) AS market_total_yield,
            market_adj_fare_pax / nullif(nonstop_miles, 0) AS market_adj_total_yield,
-           pax_day / nullif(market_pax_day, 0) AS market_share,
+           estimated_pax / nullif(me, 0) AS market_share,
            fare_pax / nullif(market_fare_pax, 0) AS market_fare_premium,
            total_fare_pax / nullif(market_total_fare_pax, 0) AS market_total_fare_premium,
            adj_fare_pax / nullif(market_adj_fare_pax, 0) AS market_total_flight_premium,
-           carrier_metro_pax_day / nullif(metro_pax_day, 0) AS metro_share,
+           ce / nullif(xe, 0) AS metro_share,
            carrier_metro_yield / nullif(metro_yield, 0) AS metro_fare_premium,
            carrier_metro_total_yield / nullif(metro_total_yield, 0) AS metro_total_fare_premium,
            carrier_metro_adj_total_yield / nullif(metro_adj_total_yield, 0) AS metro_total_flight_premium
@@ -334,7 +345,7 @@ CARRIER_MARKET_SCORECARD_SQL = _full(
     "SELECT origin, dest, carrier, nonstop_miles, pax_day, market_pax_day, market_share, "
     "total_fare_pax, market_total_fare_pax, market_total_fare_premium FROM mm"
 )
-CARRIER_METRO_YIELDS_SQL = _full("SELECT * FROM cm")
+CARRIER_METRO_YIELDS_SQL = _full("SELECT * EXCLUDE (ce) FROM cm")
 METRO_FARES_YIELDS_SQL = _full(
     "SELECT origin_metro, dest_metro, metro_pax_day, metro_adj_pax_day, metro_fare_pax, "
     "metro_total_fare_pax, metro_adj_fare_pax, metro_distance, metro_yield, metro_total_yield, "
@@ -342,7 +353,7 @@ METRO_FARES_YIELDS_SQL = _full(
 )
 METRO_SHARE_PREMIUMS_SQL = _full(
     """SELECT cm.origin_metro, cm.dest_metro, cm.carrier,
-       cm.carrier_metro_pax_day / nullif(xm.metro_pax_day, 0) AS metro_share,
+       cm.ce / nullif(xm.xe, 0) AS metro_share,
        cm.carrier_metro_yield / nullif(xm.metro_yield, 0) AS metro_fare_premium,
        cm.carrier_metro_total_yield / nullif(xm.metro_total_yield, 0) AS metro_total_fare_premium,
        cm.carrier_metro_adj_total_yield / nullif(xm.metro_adj_total_yield, 0) AS metro_total_flight_premium

@@ -31,6 +31,10 @@ BASE_COLUMNS = (
     "origin_metro",
     "dest_metro",
 )
+# What later steps need besides the base table.  Floors and shares are tested on whole
+# passengers: ``estimated_pax`` is the number a row stands for over the period, so that
+# sums are exact and a row exactly at a floor passes it.
+POPULATION_COLUMNS = (*BASE_COLUMNS, "is_ulcc", "estimated_pax", "analysis_days")
 
 
 def valid_carriers(tickets: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -93,6 +97,20 @@ def consolidate_tickets(valid_tickets: DataFrame) -> DataFrame:
     )
 
 
+def period_totals(tickets: DataFrame, *groups: str) -> DataFrame:
+    """Totals per quarter and row key (and ``groups``), over all records, unusable ones included.
+
+    The result is a ticket table itself: consolidating it, or asking it for its quarters,
+    gives what the records would.  A job that needs both writes it once and leaves the
+    records alone.  ``records`` is how many of them a row stands for.
+    """
+    return tickets.groupBy("year", "quarter", *KEY, *groups).agg(
+        F.count("*").alias("records"),
+        F.sum("passengers").alias("passengers"),
+        F.sum("market_fare").alias("market_fare"),
+    )
+
+
 def daily_rates(consolidated: DataFrame, days: int, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Scale sample totals to estimated passengers and fare revenue per day.
 
@@ -168,16 +186,18 @@ def build_population(
     settings: Settings = DEFAULT_SETTINGS,
     days: int | None = None,
 ) -> DataFrame:
-    """The full population: base-table rows plus the carrier's ``is_ulcc`` flag.
+    """The full population: the base table with the columns later steps need.
 
     ``days`` defaults to :func:`analysis_days` over the same tickets.
     """
     if days is None:
         days = analysis_days(tickets)
     consolidated = consolidate_tickets(valid_carriers(tickets, settings))
-    rates = daily_rates(consolidated, days, settings)
+    rates = daily_rates(consolidated, days, settings).withColumns(
+        {"estimated_pax": F.col("passengers") * F.lit(settings.sample_scale), "analysis_days": F.lit(days)}
+    )
     with_carrier = attach_carrier_settings(rates, carrier_profiles, settings)
-    return attach_metros(with_carrier, metro_areas).select(*BASE_COLUMNS, "is_ulcc")
+    return attach_metros(with_carrier, metro_areas).select(*POPULATION_COLUMNS)
 
 
 def base_table(
@@ -249,7 +269,7 @@ BASE_CTES = (
     + CONSOLIDATED_CTE
     + """,
 rates AS (
-    SELECT c.*,
+    SELECT c.*, c.passengers * 10 AS estimated_pax, a.analysis_days,
            CAST(c.passengers AS DOUBLE) * 10 / a.analysis_days AS pax_day,
            CAST(c.market_fare AS DOUBLE) * 10 / a.analysis_days AS revenue_day
     FROM consolidated c CROSS JOIN analysis a
@@ -269,7 +289,7 @@ base AS (
            r.revenue_day + coalesce(cs.ancillary_fee, 7) * r.pax_day AS total_revenue_day,
            coalesce(mo.metro, r.origin) AS origin_metro,
            coalesce(md.metro, r.dest) AS dest_metro,
-           coalesce(cs.is_ulcc, false) AS is_ulcc
+           coalesce(cs.is_ulcc, false) AS is_ulcc, r.estimated_pax, r.analysis_days
     FROM rates r
     LEFT JOIN carrier_settings cs ON r.carrier = cs.carrier
     LEFT JOIN metro mo ON r.origin = mo.airport

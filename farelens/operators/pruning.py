@@ -42,31 +42,32 @@ def _w_pair_carrier() -> Window:
 
 
 def _sum_where(cond: Column, w: Window) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col("pax_day"))).over(w), F.lit(0.0))
+    """Whole passengers of the rows that meet ``cond``, so that a total has no rounding."""
+    return F.coalesce(F.sum(F.when(cond, F.col("estimated_pax"))).over(w), F.lit(0))
 
 
-def _share_test(pax: Column, market_total: Column, carrier_pair: Column, pair_total: Column,
-                floors: PruningFloors) -> Column:
-    shares_ok = (ratio(pax, market_total) >= F.lit(floors.market_share)) & (
+def _daily(passengers: Column) -> Column:
+    return ratio(passengers, F.col("analysis_days"))
+
+
+def _share_test(market_total: Column, carrier_pair: Column, pair_total: Column, floors: PruningFloors) -> Column:
+    shares_ok = (ratio(F.col("estimated_pax"), market_total) >= F.lit(floors.market_share)) & (
         ratio(carrier_pair, pair_total) >= F.lit(floors.metro_share)
     )
-    return F.coalesce(shares_ok, F.lit(False)) | (pax > F.lit(floors.exempt_pax_day))
+    return F.coalesce(shares_ok, F.lit(False)) | (F.col("pax_day") > F.lit(floors.exempt_pax_day))
 
 
 def _apply_round(state: DataFrame, round_no: int, floors: PruningFloors) -> DataFrame:
     alive = F.col("dropped_round").isNull()
-    pax = F.col("pax_day")
-    df = state.withColumn("__k1", alive & (_sum_where(alive, _w_market()) >= F.lit(floors.market_pax_day)))
+    df = state.withColumn("__k1", alive & (_daily(_sum_where(alive, _w_market())) >= F.lit(floors.market_pax_day)))
     df = df.withColumn(
-        "__k2", F.col("__k1") & (_sum_where(F.col("__k1"), _w_pair()) >= F.lit(floors.metro_pax_day))
+        "__k2", F.col("__k1") & (_daily(_sum_where(F.col("__k1"), _w_pair())) >= F.lit(floors.metro_pax_day))
     )
     k2 = F.col("__k2")
     df = df.withColumn(
         "__k3",
         k2
-        & _share_test(
-            pax, _sum_where(k2, _w_market()), _sum_where(k2, _w_pair_carrier()), _sum_where(k2, _w_pair()), floors
-        ),
+        & _share_test(_sum_where(k2, _w_market()), _sum_where(k2, _w_pair_carrier()), _sum_where(k2, _w_pair()), floors),
     )
     step = (
         F.when(~F.col("__k1"), F.lit("market_floor"))
@@ -168,13 +169,13 @@ def row_volume_floor(population: DataFrame, settings: Settings = DEFAULT_SETTING
 
 def market_volume_floor(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows of markets whose total over ``rows`` reaches the market floor."""
-    df = by_pair(rows).withColumn("market_pax_day", F.sum("pax_day").over(_w_market()))
+    df = by_pair(rows).withColumn("market_pax_day", _daily(F.sum("estimated_pax").over(_w_market())))
     return df.where(F.col("market_pax_day") >= F.lit(settings.pruning.market_pax_day))
 
 
 def metro_volume_floor(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows of metro pairs whose total over ``rows`` reaches the metro floor."""
-    df = by_pair(rows).withColumn("metro_pax_day", F.sum("pax_day").over(_w_pair()))
+    df = by_pair(rows).withColumn("metro_pax_day", _daily(F.sum("estimated_pax").over(_w_pair())))
     return df.where(F.col("metro_pax_day") >= F.lit(settings.pruning.metro_pax_day))
 
 
@@ -183,8 +184,8 @@ def share_floor(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     floors = settings.pruning
     df = by_pair(rows).withColumns(
         {
-            "market_share": ratio(F.col("pax_day"), F.sum("pax_day").over(_w_market())),
-            "metro_share": ratio(F.sum("pax_day").over(_w_pair_carrier()), F.sum("pax_day").over(_w_pair())),
+            "market_share": ratio(F.col("estimated_pax"), F.sum("estimated_pax").over(_w_market())),
+            "metro_share": ratio(F.sum("estimated_pax").over(_w_pair_carrier()), F.sum("estimated_pax").over(_w_pair())),
         }
     )
     keep = F.coalesce(
@@ -220,17 +221,17 @@ def _pruning_stage_ctes(rounds: int) -> str:
         prev = f"r{k - 1}"
         parts.append(
             f"r{k}a AS (SELECT * FROM {prev} "
-            f"QUALIFY sum(pax_day) OVER (PARTITION BY origin, dest) >= 1)"
+            f"QUALIFY sum(estimated_pax) OVER (PARTITION BY origin, dest) >= analysis_days)"
         )
         parts.append(
             f"r{k}b AS (SELECT * FROM r{k}a "
-            f"QUALIFY sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro) >= 1)"
+            f"QUALIFY sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro) >= analysis_days)"
         )
         parts.append(
             f"r{k} AS (SELECT * FROM r{k}b QUALIFY coalesce("
-            f"pax_day / nullif(sum(pax_day) OVER (PARTITION BY origin, dest), 0) >= 0.01 AND "
-            f"sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro, carrier) / "
-            f"nullif(sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro), 0) >= 0.005, false) "
+            f"100 * estimated_pax >= sum(estimated_pax) OVER (PARTITION BY origin, dest) AND "
+            f"200 * sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro, carrier) >= "
+            f"sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro), false) "
             f"OR pax_day > 30)"
         )
     return ",\n".join(parts)
@@ -301,17 +302,17 @@ PRUNING_ROUNDS_TRACE_SQL = _with_pruning("SELECT * FROM trace")
 ROW_VOLUME_FLOOR_SQL = _with_pruning("SELECT origin, dest, carrier, nonstop_miles, pax_day FROM r0")
 MARKET_VOLUME_FLOOR_SQL = _with_pruning(
     "SELECT origin, dest, carrier, nonstop_miles, "
-    "sum(pax_day) OVER (PARTITION BY origin, dest) AS market_pax_day FROM r1a"
+    "sum(estimated_pax) OVER (PARTITION BY origin, dest) / analysis_days AS market_pax_day FROM r1a"
 )
 METRO_VOLUME_FLOOR_SQL = _with_pruning(
     "SELECT origin, dest, carrier, nonstop_miles, "
-    "sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro) AS metro_pax_day FROM r1b"
+    "sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro) / analysis_days AS metro_pax_day FROM r1b"
 )
 SHARE_FLOOR_SQL = _with_pruning(
     """SELECT origin, dest, carrier, nonstop_miles, market_share, metro_share FROM (
-    SELECT *, pax_day / nullif(sum(pax_day) OVER (PARTITION BY origin, dest), 0) AS market_share,
-           sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro, carrier)
-             / nullif(sum(pax_day) OVER (PARTITION BY origin_metro, dest_metro), 0) AS metro_share
+    SELECT *, estimated_pax / nullif(sum(estimated_pax) OVER (PARTITION BY origin, dest), 0) AS market_share,
+           sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro, carrier)
+             / nullif(sum(estimated_pax) OVER (PARTITION BY origin_metro, dest_metro), 0) AS metro_share
     FROM r1b)
 WHERE coalesce(market_share >= 0.01 AND metro_share >= 0.005, false) OR pax_day > 30"""
 )

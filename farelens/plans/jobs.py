@@ -11,11 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions import ratio, scratch_path
-from farelens.operators import competition, distance, endpoints, markets, prepare, pruning, quality, report
+from farelens.operators import (
+    competition,
+    connections,
+    distance,
+    endpoints,
+    fares,
+    markets,
+    prepare,
+    pruning,
+    quality,
+    report,
+)
 from farelens.operators.prepare import BASE_COLUMNS, KEY
+from farelens.plans import restatement
 from farelens.plans.report_job import ReportJob, enrich
 from farelens.plans.report_job import quarterly_carrier_shares as _quarterly_carrier_shares
 from farelens.settings import DEFAULT_SETTINGS
+from farelens.sources import cleanup
 from farelens.sources.delivered_files import header_check
 from farelens.sources.sink import read_report_csv, write_report_csv
 from farelens.sources.tables import tickets_from_market_table
@@ -29,6 +42,10 @@ def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets_from_market_table(_table(spark, tables_dir, "market_tickets"))
 
 
+def _tickets_with(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    return tickets_from_market_table(_table(spark, tables_dir, "market_tickets"), *more)
+
+
 def job(spark: SparkSession, tables_dir: str) -> ReportJob:
     return ReportJob(
         tickets(spark, tables_dir),
@@ -105,6 +122,17 @@ def ticket_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_check(_table(spark, tables_dir, "ticket_files"))
 
 
+def ticket_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean and the quarantine table and return the rows of both."""
+    path = scratch_path(spark, "clean-tickets")
+    cleanup.write_clean_tickets(_tickets_with(spark, tables_dir, "mkt_id"), path, DEFAULT_SETTINGS)
+    clean = cleanup.read_clean_tickets(spark, path).withColumn("reject_reason", F.lit(None).cast("string"))
+    return clean.unionByName(cleanup.read_quarantine(spark, path)).select(
+        "mkt_id", "copies", "year", "quarter", "origin", "dest", "carrier", "passengers", "market_fare", "nonstop_miles",
+        "reject_reason",
+    )
+
+
 # --- markets and metros ------------------------------------------------------------
 
 
@@ -162,6 +190,28 @@ def quarterly_carrier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merger_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tickets(spark, tables_dir)
+    consolidated = prepare.consolidate_tickets(prepare.valid_carriers(t, DEFAULT_SETTINGS))
+    return competition.merger_overlap(consolidated, prepare.analysis_days(t), DEFAULT_SETTINGS)
+
+
+# --- fares and routes --------------------------------------------------------------
+
+
+def fare_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.fare_distribution(prepare.valid_carriers(tickets(spark, tables_dir), DEFAULT_SETTINGS))
+
+
+def carrier_fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.carrier_fare_index(population(spark, tables_dir))
+
+
+def connecting_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tickets_with(spark, tables_dir, "airport_group")
+    return connections.connecting_traffic(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
+
+
 # --- endpoints ---------------------------------------------------------------------
 
 
@@ -390,6 +440,14 @@ def report_row_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job(spark, tables_dir).row_set()
 
 
+def report_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows that the supplement files added, removed or moved."""
+    return restatement.report_restatement(
+        tickets(spark, tables_dir), _table(spark, tables_dir, "ticket_files"), _table(spark, tables_dir, "carrier_profiles"),
+        _table(spark, tables_dir, "metro_areas"), DEFAULT_SETTINGS,
+    )
+
+
 def market_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled, sorted report computed from the stored ticket table."""
     return job(spark, tables_dir).report

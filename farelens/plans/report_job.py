@@ -2,10 +2,10 @@
 
 Stages and where data moves:
 
-1. One pass over the tickets aggregates them to the base table (origin, dest,
-   carrier, distance), combining map-side; a second pass over two small integer
-   columns finds the quarters analysed.  These are the only stages that grow with
-   the ticket volume.
+1. One pass over the tickets totals them per quarter, origin, dest, carrier and
+   distance, combining map-side, and writes the totals.  The quarters analysed and
+   the base table both come from them, so delivered files are parsed once.  This is
+   the only stage that grows with the ticket volume.
 2. The base table -- bounded by airport pairs x carriers x distances -- is
    written to the checkpoint folder.
 3. Pruning loops over that table: one shuffle of the surviving rows by metro pair,
@@ -31,6 +31,7 @@ from farelens.operators.prepare import (
     analysis_days,
     attach_carrier_settings,
     build_population,
+    period_totals,
     valid_carriers,
     with_complete_keys,
 )
@@ -78,9 +79,14 @@ class ReportJob:
     def spark(self) -> SparkSession:
         return self.tickets.sparkSession
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The tickets totalled per quarter and row key, written to the checkpoint folder."""
+        return materialize(period_totals(self.tickets))
+
     @cached_property
     def days(self) -> int:
-        return analysis_days(self.tickets)
+        return analysis_days(self.totals)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -92,7 +98,7 @@ class ReportJob:
         partitions than there are cores for every later stage that reads it).
         """
         pop = build_population(
-            self.tickets, self.carrier_profiles, self.metro_areas, self.settings, days=self.days
+            self.totals, self.carrier_profiles, self.metro_areas, self.settings, days=self.days
         )
         return materialize(markets.by_pair(pop))
 
@@ -155,10 +161,11 @@ class ReportJob:
         """Row counts at each stage of this run, as one row."""
         invalid = F.col("carrier").isin(*self.settings.invalid_carriers)
         incomplete = F.col("origin").isNull() | F.col("dest").isNull() | F.col("nonstop_miles").isNull()
-        ticket_counts = self.tickets.agg(
-            F.count("*").alias("tickets"),
-            F.count_if(F.coalesce(invalid, F.lit(False))).alias("invalid"),
-            F.count_if(~F.coalesce(invalid, F.lit(False)) & incomplete).alias("null_keys"),
+        records, invalid = F.col("records"), F.coalesce(invalid, F.lit(False))
+        ticket_counts = self.totals.agg(
+            F.sum(records).alias("tickets"),
+            F.sum(F.when(invalid, records).otherwise(0)).alias("invalid"),
+            F.sum(F.when(~invalid & incomplete, records).otherwise(0)).alias("null_keys"),
         ).first()
         pop_counts = self.population.agg(
             F.count("*").alias("rows"),

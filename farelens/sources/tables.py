@@ -33,11 +33,12 @@ TICKET_COLUMNS = (
 )
 
 
-def tickets_from_market_table(market_tickets: DataFrame) -> DataFrame:
+def tickets_from_market_table(market_tickets: DataFrame, *more: str) -> DataFrame:
     """Project a stored ticket-market table onto the ticket schema.
 
     Passengers are stored as whole numbers in a floating column (1.0) and become
-    counts; fares become exact cents so that sums do not depend on row order.
+    counts; fares become exact cents so that sums do not depend on row order.  ``more``
+    names further columns to carry along as they are, such as the record's id or route.
     """
     return market_tickets.select(
         F.col("year").cast("int").alias("year"),
@@ -49,6 +50,7 @@ def tickets_from_market_table(market_tickets: DataFrame) -> DataFrame:
         F.col("market_fare").cast("decimal(18,2)").alias("market_fare"),
         F.col("nonstop_miles").cast("double").alias("nonstop_miles"),
         F.col("source_file").cast("string").alias("source_file"),
+        *more,
     )
 
 
