@@ -13,7 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.execution import scratch_path
-from farelens.llm import cover_tree, decontaminate, jaccard_groups, language_id, packing, quality, sharding, token_store, toxicity
+from farelens.llm import (
+    cover_tree,
+    decontaminate,
+    jaccard_groups,
+    language_id,
+    outliers,
+    packing,
+    quality,
+    sharding,
+    token_store,
+    toxicity,
+    whitening,
+)
+from farelens.llm.text_statistics import COUNTS, with_text_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -149,3 +162,36 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     linked = cover_tree.similar_vectors(_table(spark, tables_dir, "embeddings"))
     return linked.select(F.col("row_key").alias("vec_id"), "n_links", "component_id", (F.col("row_key") == F.col("component_id")).alias("kept"))
+
+
+# Spreads that mean nothing for the quality of a text: of the mean word length (logarithm),
+# of symbols per word, and of the square roots of repeated lines and words per word.
+TEXT_SPREADS = {"word_length": 0.05, "symbol_rate": 0.02, "line_repeats": 0.1, "word_repeats": 0.15}
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents kept by plain rules and by how typical they are of their language and source.
+
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed (under 20 words, or over 30 % of them in repeated runs of eight), kept,
+    distance.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    counts = with_text_counts(documents, keep=["doc_id", "lang", "source"]).withColumn(
+        "base_failed", (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30))
+    n = F.greatest("n_words", F.lit(1))
+    rated = counts.withColumns({
+        "word_length": F.log(F.greatest("word_chars", F.lit(1)) / n), "symbol_rate": F.log1p(F.col("n_symbols") / n),
+        "line_repeats": F.sqrt(F.col("n_dup_lines") / n), "word_repeats": F.sqrt(F.col("n_repeat_words") / n),
+    })
+    marked = outliers.mark_outliers(rated, TEXT_SPREADS, by=["lang", "source"], fit_where=~F.col("base_failed"))
+    return marked.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~F.col("outlier")).alias("kept"), "distance")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four whitened components of largest variance of every embedding.
+
+    Columns: vec_id, component, n, deviation, whitened, explained, identity_error.
+    """
+    rows = whitening.whitened_components(_table(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))

@@ -48,7 +48,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _POWERS, _INVERSES = _powers(_BASE, GROUP_BYTES), _powers(_INVERSE, GROUP_BYTES)
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_CODES = EXACT_CODES.copy()
 _CODES[0x41:0x5B] = _CODES[0x61:0x7B]
 
 
@@ -65,11 +66,11 @@ def groups(texts: pa.Array | pa.ChunkedArray, limit: int = GROUP_BYTES) -> Itera
         first = last
 
 
-def word_hashes(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, words: np.ndarray, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the position of each text's first word.
 
     The second array has one entry more than there are texts, the number of all words.
-    A null text has no words.
+    A null text has no words.  With ``EXACT_CODES``, capitals count as letters of their own.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -87,7 +88,7 @@ def word_hashes(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndar
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     powers, inverses = (_POWERS, _INVERSES) if n <= GROUP_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
-    codes = np.where(words, _CODES, np.uint64(0))[data]
+    codes = np.where(words, codes, np.uint64(0))[data]
     codes *= powers[:n]
     return mix(np.add.reduceat(codes, starts) * inverses[starts]), bounds
 
