@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.execution import broadcast_if_small, materialize
@@ -23,7 +23,9 @@ from farelens.functions.execution import broadcast_if_small, materialize
 TYPICAL = 0.75
 # Groups with fewer rows are measured with others of their language, or with all.
 LEAST_ROWS = 200
+ALL = "all"
 RINGS_PER_DOUBLING = 16
+ROWS_PER_TASK = 500_000
 # Steps end when no determinant falls by 1 % any more; they never took more than ten.
 SETTLED, MOST_STEPS = 0.01, 30
 
@@ -64,17 +66,22 @@ def mark_outliers(df: DataFrame, statistics: dict[str, float], by: Sequence[str]
     p = len(statistics)
     point = F.array(*[F.col(c).cast("double") / F.lit(float(noise)) for c, noise in statistics.items()])
     whole = F.lit(True) if fit_where is None else F.coalesce(fit_where, F.lit(False))
-    whole = whole & ~F.exists(point, lambda v: v.isNull() | F.isnan(v))
-    rows = df.select(F.struct("*").alias("row"), point.alias("point"), whole.alias("fits"),
-                     *[F.struct(*by[: k + 1]).alias(f"group_{k}") for k in range(len(by))])
-    points = materialize(_with_group(materialize(rows), len(by)).select("row", "point", "fits", "group"))
+    rows = materialize(df.select(
+        F.struct("*").alias("row"), point.alias("point"), (whole & ~F.exists(point, lambda v: v.isNull() | F.isnan(v))).alias("fits"),
+        F.to_json(F.struct(*[F.col(c).cast("string").alias(f"g{k}") for k, c in enumerate(by)])).alias("narrow")))
+    # A row here is a few numbers, so a few partitions hold them and every step stays short.
+    few = max(df.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    groups = broadcast_if_small(materialize(_groups(rows.where("fits"), len(by)).coalesce(few)))
+    points = materialize(rows.coalesce(few).join(groups, "narrow", "left").select(
+        "row", "point", "fits", F.coalesce("group", F.lit(ALL)).alias("group")))
     fitted = points.where("fits")
     quartiles = [F.percentile_approx(F.col("point")[j], [0.25, 0.5, 0.75], 1000).alias(f"q{j}") for j in range(p)]
 
     def start(group: pd.DataFrame) -> pd.DataFrame:
         q = np.array([group[f"q{j}"].iloc[0] for j in range(p)], dtype=float)
         center, inverse, volume = _model(q[:, 1], np.diag(((q[:, 2] - q[:, 0]) / 1.349) ** 2))
-        return pd.DataFrame({"group": group["group"], "center": [center], "inverse": [inverse], "volume": [volume], "scale": [1.0]})
+        return pd.DataFrame({"group": group["group"], "center": [center], "inverse": [inverse], "volume": [volume],
+                             "scale": [1.0], "fall": [np.inf]})
 
     def step(rings: pd.DataFrame) -> pd.DataFrame:
         rings = rings.sort_values("ring")
@@ -90,19 +97,18 @@ def mark_outliers(df: DataFrame, statistics: dict[str, float], by: Sequence[str]
         center, inverse, volume = _model(center, covariance)
         # The nearest rows vary less than all do; the median distance tells by how much.
         return pd.DataFrame({"group": rings["group"].iloc[:1], "center": [center], "inverse": [inverse], "volume": [volume],
-                             "scale": [max(1.0, middle / chi_square(p, 0))]})
+                             "scale": [max(1.0, middle / chi_square(p, 0))], "fall": [rings["before"].iloc[0] - volume]})
 
-    model_kind = "group string, center array<double>, inverse array<double>, volume double, scale double"
-    models = materialize(fitted.groupBy("group").agg(*quartiles).groupBy("group").applyInPandas(start, model_kind))
+    model_kind = "group string, center array<double>, inverse array<double>, volume double, scale double, fall double"
+    models = materialize(fitted.groupBy("group").agg(*quartiles).groupBy("group").applyInPandas(start, model_kind).coalesce(few))
     sums = [F.sum(F.col("point")[j]).alias(f"s{j}") for j in range(p)]
     sums += [F.sum(F.col("point")[i] * F.col("point")[j]).alias(f"s{i}_{j}") for i in range(p) for j in range(i + 1)]
     ring = F.floor(F.log2(_distance(p) + 1) * RINGS_PER_DOUBLING).alias("ring")
     for _ in range(MOST_STEPS):
-        rings = fitted.join(broadcast_if_small(models), "group").groupBy("group", ring).agg(F.count("*").alias("n"), *sums)
-        after = materialize(rings.groupBy("group").applyInPandas(step, model_kind))
-        fall = models.select("group", F.col("volume").alias("before")).join(after, "group").agg(
-            F.max(F.col("before") - F.col("volume"))).first()[0]
-        models = after
+        rings = fitted.join(broadcast_if_small(models), "group").groupBy("group", ring).agg(
+            F.count("*").alias("n"), F.max("volume").alias("before"), *sums)
+        models = materialize(rings.coalesce(few).groupBy("group").applyInPandas(step, model_kind).coalesce(few))
+        fall = models.agg(F.max("fall")).first()[0]
         if fall is None or fall < SETTLED:
             break
     measured = points.join(broadcast_if_small(models), "group", "left").withColumn("distance", _distance(p) / F.col("scale"))
@@ -110,14 +116,17 @@ def mark_outliers(df: DataFrame, statistics: dict[str, float], by: Sequence[str]
     return measured.select("row.*", "distance", F.coalesce(far, F.lit(False)).alias("outlier"))
 
 
-def _with_group(rows: DataFrame, levels: int) -> DataFrame:
-    """Name the narrowest group of each row that has enough fitting rows of its own."""
-    rows = rows.withColumn("group", F.lit(None).cast("string"))
+def _groups(rows: DataFrame, levels: int) -> DataFrame:
+    """The group that each narrowest group of rows is measured in: itself, or a broader one.
+
+    Rows are counted once; what follows has one row per narrowest group.
+    """
+    names = rows.groupBy("narrow").agg(F.count("*").alias("n")).withColumn("group", F.lit(None).cast("string"))
+    kind = ", ".join(f"g{k} string" for k in range(levels))
+    names = names.withColumn("of", F.from_json("narrow", kind))
     for k in reversed(range(levels)):
-        name = F.to_json(F.struct(F.lit(k).alias("level"), F.col(f"group_{k}").alias("of")))
-        left = rows.withColumn("name", name)
-        large = left.where("fits AND group IS NULL").groupBy("name").count().where(F.col("count") >= LEAST_ROWS).select(
-            "name", F.lit(True).alias("large"))
-        rows = left.join(broadcast_if_small(large), "name", "left").withColumn(
-            "group", F.coalesce("group", F.when(F.col("large"), F.col("name")))).drop("name", "large")
-    return rows.withColumn("group", F.coalesce("group", F.lit("all")))
+        part = F.to_json(F.struct(*[F.col(f"of.g{j}") for j in range(k + 1)], F.lit(k).alias("level")))
+        together = Window.partitionBy("part", F.col("group").isNull())
+        names = names.withColumn("part", part).withColumn("group", F.coalesce(
+            "group", F.when(F.sum("n").over(together) >= LEAST_ROWS, F.col("part"))))
+    return names.select("narrow", "group")
