@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -22,18 +23,90 @@ RECORDS = ("record_type string, record_id string, refers_to string, target_uri s
            "source_digest string, digest_valid boolean, block_digest string, body string, record string")
 _NAMES = [c.split()[0] for c in RECORDS.split(", ")]
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head|title)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_BREAKS = frozenset("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 article section nav header footer blockquote pre".split())
+# Elements whose content is not part of the visible text.  Without an end tag, the first two
+# hide the rest of the page, as browsers have it, and the others nothing.
+_HIDDEN = ("script", "style", "template", "noscript", "title")
+_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in _HIDDEN}
+_TAG = re.compile(r"</?([a-z][^\s/>]*)|<[!?/]", re.I)
+_LINK = re.compile(r"\shref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.-]+)", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n", re.I)
 
 
-def plain_text(markup: str) -> str:
-    """Visible text of a page, one line per block, without repeated white space."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", markup))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
+def read_page(markup: str) -> tuple[str, str, list[str]]:
+    """Visible text of a page (one line per block), its title and the links of its anchors.
+
+    The page is read once from left to right, whatever is left open in it.
+    """
+    text: list[str] = []
+    title, links, at, endless = "", {}, 0, set()
+    while (start := markup.find("<", at)) >= 0:
+        text.append(markup[at:start])
+        tag = _TAG.match(markup, start)
+        if not tag:
+            text.append("<")
+            at = start + 1
+            continue
+        comment = markup.startswith("<!--", start)
+        end = markup.find("-->" if comment else ">", start)
+        if end < 0:
+            at = len(markup)
+            break
+        at = end + (3 if comment else 1)
+        name = (tag[1] or "").lower()
+        if name in _BREAKS:
+            text.append("\n")
+        if markup[start + 1] == "/":
+            continue
+        if name == "a" and (link := _LINK.search(markup, start, end)):
+            links[html.unescape(link[1])] = True
+        if name in _HIDDEN and name not in endless:
+            closing = _ENDS[name].search(markup, at)
+            if name == "title" and closing and not title:
+                title = " ".join(html.unescape(markup[at : closing.start()]).split())
+            if closing:
+                text.append(" ")
+                at = closing.start()
+            elif name in ("script", "style"):
+                at = len(markup)
+                break
+            else:
+                endless.add(name)
+    text.append(markup[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(text)).split("\n"))
+    return "\n".join(line for line in lines if line), title, list(links)
+
+
+def without_chunks(body: bytes) -> bytes:
+    """A chunked body put together; one that holds no chunks, or no more of them, stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : at])
+        if not int(size[1], 16):
+            return b"".join(parts)
+        at += 2 if body.startswith(b"\r\n", at) else 1
+    return b"".join([*parts, body[at:]])
+
+
+def decoded(body: bytes, encoding: str) -> bytes | None:
+    """A body without its content encodings; None for one that is not known here.
+
+    Crawlers often store the decoded body under the original header, so a body that is not
+    encoded as announced stays as it is.  Of a body cut short, the readable part counts.
+    """
+    for name in reversed([e.strip().lower() for e in encoding.split(",")]):
+        if name in ("gzip", "x-gzip", "deflate"):
+            for window in (47, -15) if name == "deflate" else (47,):
+                try:
+                    body = zlib.decompressobj(window).decompress(body)
+                    break
+                except zlib.error:
+                    continue
+        elif name not in ("", "identity"):
+            return None
+    return body
 
 
 def _fields(head: bytes) -> tuple[str, dict[str, str]]:
@@ -66,22 +139,25 @@ def derive(record: bytes | None) -> list[tuple]:
     status, headers = _fields(http)
     source, uri, date = (fields.get(n, "") for n in ("warc-record-id", "warc-target-uri", "warc-date"))
     digest, kind = fields.get("warc-payload-digest", ""), headers.get("content-type", "text/html")
+    # The digest is that of the body without chunks, though some crawlers take them along.
+    valid = _digest_matches(digest, payload)
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = without_chunks(payload)
+        valid = valid or _digest_matches(digest, payload)
+    readable = decoded(payload, headers.get("content-encoding", ""))
     charset = _CHARSET.search(kind)
     try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
+        text = (readable or b"").decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        text = payload.decode("utf-8", "replace")
+        text = (readable or b"").decode("utf-8", "replace")
     is_page = "html" in kind.lower()
-    valid = _digest_matches(digest, payload)
-
-    title = _TITLE.search(text) if is_page else None
-    links = dict.fromkeys(html.unescape(x) for x in _LINK.findall(text)) if is_page else {}
+    visible, title, links = read_page(text) if is_page else (text, "", [])
     about = [("http-status", status), *((f"http-header-{n}", v) for n, v in headers.items())]
-    about += [("source-payload-digest", digest), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
+    about += [("source-payload-digest", digest), ("title", title)]
     about += [("outlink", _absolute(uri, link)) for link in links]
     bodies = [("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about if v))]
-    if is_page or kind.lower().startswith("text/"):
-        bodies.append(("conversion", "text/plain; charset=utf-8", plain_text(text) if is_page else text))
+    if readable is not None and (is_page or kind.lower().startswith("text/")):
+        bodies.append(("conversion", "text/plain; charset=utf-8", visible))
     out = []
     for record_type, content_type, body in bodies:
         raw = body.encode("utf-8", "replace")
@@ -106,6 +182,8 @@ def derived_records(responses: DataFrame, record: str = "record") -> DataFrame:
 
     Null, broken and other records yield nothing.  A repeated response yields the same
     records, with the same ids, again.  ``digest_valid`` is null without a known digest.
+    Chunked, gzip and deflate bodies are decoded first; a body in another encoding yields
+    metadata only.  Reading takes time in proportion to a page, and memory for a few copies.
     """
     def run(batches):
         for batch in batches:
