@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.execution import materialize
+from farelens.functions.execution import broadcast_if_small, materialize
 from farelens.llm.components import connected_components
 from farelens.llm.wordhash import SPACE_SEPARATED, groups, mix, shingles, word_hashes
 
@@ -33,6 +33,11 @@ LEADER_AGREEMENT = 2
 # Documents are narrowed down by a broadcast of at most this many id hashes.
 ID_SLOTS = 1 << 18
 
+# Pairs of one document that share a copy of its shingles.
+PARTNERS = 256
+# Groups that hold one shingle and are paired in one row.
+GROUPS_PER_ROW = 1024
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; empty without words."""
@@ -118,12 +123,41 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 kept.append(len(x) > 0 and 100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
+    joined = _with_sets(_with_sets(pairs, sets, "a", "x"), sets, "b", "y")
     return materialize(joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def _group_pairs(matrix: DataFrame, percent: int) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame, side: str, name: str) -> DataFrame:
+    """Add the shingle set of the document on one side of each pair.
+
+    The set of a document with many partners is copied, one copy for every few hundred of
+    them, so that its pairs spread over the tasks.
+    """
+    busy = broadcast_if_small(pairs.groupBy(side).count().where(F.col("count") > PARTNERS).select(
+        side, F.ceil(F.col("count") / PARTNERS).cast("int").alias("copies")))
+    dealt = pairs.join(busy, side, "left").withColumn("copy", F.coalesce(F.pmod(F.hash("a", "b"), "copies"), F.lit(0))).drop("copies")
+    copied = sets.select(F.col("doc_id").alias(side), F.col("grams").alias(name)).join(busy, side, "left").withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))).drop("copies")
+    return dealt.join(copied, [side, "copy"]).drop("copy")
+
+
+def _met_groups(matrix: DataFrame, most: int) -> DataFrame:
+    """Lists of groups that hold a shingle, at most about twice ``most`` to a row.
+
+    The groups of a common shingle are dealt into blocks, and each two blocks make a row of
+    their own.  ``block`` tells the two apart, so that no pair of groups is met twice.
+    """
+    entries = matrix.select("shingle", "g", "low", "high").distinct()
+    common = broadcast_if_small(entries.groupBy("shingle").count().where(F.col("count") > most).select(
+        "shingle", F.ceil(F.col("count") / most).cast("int").alias("blocks")))
+    block = F.coalesce(F.pmod(F.hash("g"), "blocks"), F.lit(0))
+    dealt = entries.join(common, "shingle", "left").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+    return dealt.groupBy("shingle", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last")).agg(
+        F.sort_array(F.collect_list(F.struct("g", "low", "high", "block"))).alias("g")).where(F.size("g") > 1)
+
+
+def _group_pairs(matrix: DataFrame, percent: int, most: int = GROUPS_PER_ROW) -> DataFrame:
     """Pairs of groups (g, h) whose overlap in the matrix allows a link between documents.
 
     Each entry carries the smallest and largest set of its group.  If a set of x and one
@@ -131,11 +165,13 @@ def _group_pairs(matrix: DataFrame, percent: int) -> DataFrame:
     them, all but t * max(x, y) of those among their rare ones.
     """
     t = percent / 100
-    met = matrix.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("g", "low", "high"))).alias("g")).where(F.size("g") > 1)
+    apart = F.col("first") != F.col("last")
     pairs = (
-        met.select("g", F.posexplode("g").alias("at", "h")).where("at > 0")
+        _met_groups(matrix, most).select("first", "last", "g", F.posexplode("g").alias("at", "h")).where("at > 0")
         .select("h", F.explode(F.filter(F.slice("g", F.lit(1), F.col("at")), lambda g: (
-            (g["high"] >= t * F.col("h.low") - 1e-6) & (F.col("h.high") >= t * g["low"] - 1e-6)))).alias("g"))
+            (g["high"] >= t * F.col("h.low") - 1e-6) & (F.col("h.high") >= t * g["low"] - 1e-6)
+            & ~(apart & (g["block"] == F.col("h.block")))))).alias("g"))
+        .select(F.struct("g.g", "g.low", "g.high").alias("g"), F.struct("h.g", "h.low", "h.high").alias("h"))
         .groupBy("g", "h").agg(F.count("*").alias("shared"))
     )
     least = lambda small, large: t / (1 + t) * (F.col(small) + F.col(large)) - t * F.col(large)
