@@ -29,5 +29,8 @@ def with_batch_columns(
         step = make_step()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *step(batch)], names=all_names)
+            del batch
+        # Workers outlive their tasks and would keep the memory of the largest batch.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType([*kept, *fields]))

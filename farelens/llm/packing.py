@@ -137,6 +137,8 @@ def pack_texts(df: DataFrame, tokenizer_path: str, end_id: int, limits: Limits =
                 rows = []
         if rows:
             yield _batch(rows, batch_kind)
+        # The process may go on with other work; what the next task needs is soon learned.
+        encode.forget()
 
     batch_kind = to_arrow_type(df.schema[key].dataType)
     return df.select(*columns).mapInArrow(run, PIECES.format(key=kind))

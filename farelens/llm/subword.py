@@ -51,9 +51,10 @@ class PieceEncoder:
         # A lone digit stands between joined pieces and marks where each one ends.
         self._mark = self._encode([" 0"])[0]
         self._keeps_space = self._tokenizer.normalizer is None
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all pieces learned so far, and with them most of the memory in use."""
         self._pieces: dict[str, int] = {}
         self._words: dict[str, bytes] = {}
         self._marks: dict[str, bytes] = {}
@@ -120,7 +121,7 @@ class PieceEncoder:
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and where each text starts."""
         if len(self._pieces) > MAX_PIECES:
-            self._forget()
+            self.forget()
         cut = _cut([t or "" for t in texts])
         pieces, firsts = cut.flatten(), np.asarray(cut.offsets)
         heads = self._encode(pieces.take(pa.array(firsts[:-1])).to_pylist())
