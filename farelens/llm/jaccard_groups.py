@@ -141,22 +141,6 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, side: str, name: str) -> DataF
     return dealt.join(copied, [side, "copy"]).drop("copy")
 
 
-def _met_groups(matrix: DataFrame, most: int) -> DataFrame:
-    """Lists of groups that hold a shingle, at most about twice ``most`` to a row.
-
-    The groups of a common shingle are dealt into blocks, and each two blocks make a row of
-    their own.  ``block`` tells the two apart, so that no pair of groups is met twice.
-    """
-    entries = matrix.select("shingle", "g", "low", "high").distinct()
-    common = broadcast_if_small(entries.groupBy("shingle").count().where(F.col("count") > most).select(
-        "shingle", F.ceil(F.col("count") / most).cast("int").alias("blocks")))
-    block = F.coalesce(F.pmod(F.hash("g"), "blocks"), F.lit(0))
-    dealt = entries.join(common, "shingle", "left").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-    return dealt.groupBy("shingle", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last")).agg(
-        F.sort_array(F.collect_list(F.struct("g", "low", "high", "block"))).alias("g")).where(F.size("g") > 1)
-
-
 def _group_pairs(matrix: DataFrame, percent: int, most: int = GROUPS_PER_ROW) -> DataFrame:
     """Pairs of groups (g, h) whose overlap in the matrix allows a link between documents.
 
@@ -165,13 +149,17 @@ def _group_pairs(matrix: DataFrame, percent: int, most: int = GROUPS_PER_ROW) ->
     them, all but t * max(x, y) of those among their rare ones.
     """
     t = percent / 100
-    apart = F.col("first") != F.col("last")
+    met = matrix.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("g", "low", "high"))).alias("met")).where(F.size("met") > 1)
+    # The groups of a common shingle are paired block by block, as each row copies its lists.
+    blocks = F.when(F.size("met") <= most, F.array("met")).otherwise(
+        F.transform(F.sequence(F.lit(1), F.size("met"), F.lit(most)), lambda first: F.slice("met", first, most)))
     pairs = (
-        _met_groups(matrix, most).select("first", "last", "g", F.posexplode("g").alias("at", "h")).where("at > 0")
-        .select("h", F.explode(F.filter(F.slice("g", F.lit(1), F.col("at")), lambda g: (
-            (g["high"] >= t * F.col("h.low") - 1e-6) & (F.col("h.high") >= t * g["low"] - 1e-6)
-            & ~(apart & (g["block"] == F.col("h.block")))))).alias("g"))
-        .select(F.struct("g.g", "g.low", "g.high").alias("g"), F.struct("h.g", "h.low", "h.high").alias("h"))
+        met.select(blocks.alias("blocks")).select("blocks", F.posexplode("blocks").alias("own", "later"))
+        .select("own", "later", F.posexplode(F.slice("blocks", F.lit(1), F.col("own") + 1)).alias("other", "earlier"))
+        .select("own", "other", "earlier", F.posexplode("later").alias("at", "h"))
+        .select("h", F.explode(F.filter(
+            F.when(F.col("own") == F.col("other"), F.slice("earlier", F.lit(1), F.col("at"))).otherwise(F.col("earlier")),
+            lambda g: (g["high"] >= t * F.col("h.low") - 1e-6) & (F.col("h.high") >= t * g["low"] - 1e-6))).alias("g"))
         .groupBy("g", "h").agg(F.count("*").alias("shared"))
     )
     least = lambda small, large: t / (1 + t) * (F.col(small) + F.col(large)) - t * F.col(large)
