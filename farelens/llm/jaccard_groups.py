@@ -123,18 +123,23 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 kept.append(len(x) > 0 and 100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    joined = _with_sets(_with_sets(pairs, sets, "a", "x"), sets, "b", "y")
+    busy = {side: _busy(pairs, side) for side in ("a", "b")}
+    joined = _with_sets(_with_sets(pairs, sets, "a", "x", busy["a"]), sets, "b", "y", busy["b"])
     return materialize(joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame, side: str, name: str) -> DataFrame:
+def _busy(pairs: DataFrame, side: str) -> DataFrame:
+    """Documents with many partners, and in how many copies their sets are dealt out."""
+    return broadcast_if_small(pairs.groupBy(side).count().where(F.col("count") > PARTNERS).select(
+        side, F.ceil(F.col("count") / PARTNERS).cast("int").alias("copies")))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, side: str, name: str, busy: DataFrame) -> DataFrame:
     """Add the shingle set of the document on one side of each pair.
 
-    The set of a document with many partners is copied, one copy for every few hundred of
-    them, so that its pairs spread over the tasks.
+    A busy document's set is copied, one copy for every few hundred partners, so that its
+    pairs spread over the tasks.
     """
-    busy = broadcast_if_small(pairs.groupBy(side).count().where(F.col("count") > PARTNERS).select(
-        side, F.ceil(F.col("count") / PARTNERS).cast("int").alias("copies")))
     dealt = pairs.join(busy, side, "left").withColumn("copy", F.coalesce(F.pmod(F.hash("a", "b"), "copies"), F.lit(0))).drop("copies")
     copied = sets.select(F.col("doc_id").alias(side), F.col("grams").alias(name)).join(busy, side, "left").withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))).drop("copies")
