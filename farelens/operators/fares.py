@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import materialize, ratio
+from farelens.operators.prepare import with_complete_keys
 
 CARRIER_MARKET = ("origin", "dest", "carrier")
 FARE_PERCENTILES = (10, 25, 50, 75, 90)
@@ -116,6 +117,40 @@ def _carrier_effects(weight: np.ndarray, above: np.ndarray, overlap: np.ndarray)
     return group, effect
 
 
+def carrier_price_trend(valid_tickets: DataFrame) -> DataFrame:
+    """Each carrier's average fare per quarter, and why it moved since the quarter before.
+
+    ``price_change`` compares fares in the markets flown in both quarters, as the geometric
+    mean of the changes at the earlier and at the later traffic (Fisher's index).
+    ``mix_change`` is the rest of the change, from flying other markets or other volumes.
+    ``price_index`` chains the price changes from 100, where it starts anew after a quarter
+    without a comparable one before it.
+    """
+    period = F.col("year") * 4 + F.col("quarter")
+    markets = (
+        with_complete_keys(valid_tickets).groupBy("year", "quarter", *CARRIER_MARKET)
+        .agg(F.sum(F.coalesce("passengers", F.lit(0))).alias("q"), F.coalesce(F.sum("market_fare"), F.lit(0)).cast("double").alias("paid"))
+        .where("q <> 0").withColumns({"period": period, "fare": F.col("paid") / F.col("q")})
+    )
+    before = markets.select((F.col("period") + 1).alias("period"), *CARRIER_MARKET, F.col("q").alias("q0"), F.col("fare").alias("fare0"))
+    both = markets.join(before, ["period", *CARRIER_MARKET], "left")
+    carriers = both.groupBy("year", "quarter", "carrier", "period").agg(
+        ratio(F.sum("paid"), F.sum("q")).alias("fare_pax"), F.count("q0").alias("common_markets"),
+        F.sum(F.col("q0") * F.col("fare")).alias("old_now"), F.sum(F.col("q0") * F.col("fare0")).alias("old_then"),
+        F.sum(F.when(F.col("q0").isNotNull(), F.col("paid"))).alias("new_now"), F.sum(F.col("q") * F.col("fare0")).alias("new_then"),
+    )
+    change = F.sqrt(ratio(F.col("old_now"), F.col("old_then")) * ratio(F.col("new_now"), F.col("new_then")))
+    history = Window.partitionBy("carrier").orderBy("period")
+    rows = carriers.withColumn("price_change", F.when(change > 0, change)).withColumns({
+        "start": F.count_if(F.col("price_change").isNull()).over(history), "fare_before": F.lag("fare_pax").over(history)})
+    chain = Window.partitionBy("carrier", "start").orderBy("period")
+    return rows.select(
+        "year", "quarter", "carrier", "fare_pax", "common_markets", "price_change",
+        ratio(ratio(F.col("fare_pax"), F.col("fare_before")), F.col("price_change")).alias("mix_change"),
+        (F.exp(F.sum(F.log(F.coalesce("price_change", F.lit(1.0)))).over(chain)) * 100).alias("price_index"),
+    )
+
+
 # Reference SQL (DuckDB) over the stored tables.
 FARE_DISTRIBUTION_SQL = """
 WITH fares AS (
@@ -131,3 +166,27 @@ SELECT origin, dest, carrier, count(*) AS passengers,
        quantile_disc(fare, 0.10) AS fare_p10, quantile_disc(fare, 0.25) AS fare_p25, quantile_disc(fare, 0.50) AS fare_p50,
        quantile_disc(fare, 0.75) AS fare_p75, quantile_disc(fare, 0.90) AS fare_p90
 FROM people GROUP BY origin, dest, carrier"""
+
+CARRIER_PRICE_TREND_SQL = """
+WITH m AS (
+    SELECT year, quarter, year * 4 + quarter AS t, ticket_carrier AS carrier, origin, dest,
+           sum(coalesce(passengers, 0)) AS q, sum(coalesce(market_fare, 0)) / nullif(sum(coalesce(passengers, 0)), 0) AS f
+    FROM market_tickets
+    WHERE ticket_carrier NOT IN ('--', '99') AND origin IS NOT NULL AND dest IS NOT NULL AND nonstop_miles IS NOT NULL
+    GROUP BY ALL HAVING sum(coalesce(passengers, 0)) <> 0
+),
+own AS (SELECT year, quarter, t, carrier, sum(q * f) / sum(q) AS fare_pax FROM m GROUP BY ALL),
+common AS (
+    SELECT a.t, a.carrier, count(*) AS n,
+           sqrt(nullif(sum(b.q * a.f), 0) / nullif(sum(b.q * b.f), 0) * nullif(sum(a.q * a.f), 0) / nullif(sum(a.q * b.f), 0)) AS change
+    FROM m a JOIN m b ON a.t = b.t + 1 AND a.carrier = b.carrier AND a.origin = b.origin AND a.dest = b.dest
+    GROUP BY a.t, a.carrier
+),
+changes AS (
+    SELECT o.*, coalesce(c.n, 0) AS common_markets, c.change AS price_change, o.fare_pax / nullif(p.fare_pax, 0) / c.change AS mix_change,
+           count(*) FILTER (WHERE c.change IS NULL) OVER (PARTITION BY o.carrier ORDER BY o.t) AS start
+    FROM own o LEFT JOIN common c ON o.t = c.t AND o.carrier = c.carrier LEFT JOIN own p ON o.t = p.t + 1 AND o.carrier = p.carrier
+)
+SELECT year, quarter, carrier, fare_pax, common_markets, price_change, mix_change,
+       100 * product(coalesce(price_change, 1)) OVER (PARTITION BY carrier, start ORDER BY t) AS price_index
+FROM changes"""

@@ -207,6 +207,10 @@ def carrier_fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.carrier_fare_index(population(spark, tables_dir))
 
 
+def carrier_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.carrier_price_trend(prepare.valid_carriers(tickets(spark, tables_dir), DEFAULT_SETTINGS))
+
+
 def connecting_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tickets_with(spark, tables_dir, "airport_group")
     return connections.connecting_traffic(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
