@@ -22,6 +22,7 @@ from farelens.operators import (
     pruning,
     quality,
     report,
+    sampling,
 )
 from farelens.operators.prepare import BASE_COLUMNS, KEY
 from farelens.plans import restatement
@@ -211,6 +212,11 @@ def carrier_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.carrier_price_trend(prepare.valid_carriers(tickets(spark, tables_dir), DEFAULT_SETTINGS))
 
 
+def sampling_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tickets_with(spark, tables_dir, "itin_id")
+    return sampling.sampling_error(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
+
+
 def connecting_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tickets_with(spark, tables_dir, "airport_group")
     return connections.connecting_traffic(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
