@@ -17,19 +17,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hub with many links is only a long run of rows.  Ids without links are not returned.
     """
     links = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = _fingerprint(links)
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.*")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         # Larger neighbours of each id now hang on the smallest id around it.
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = materialize(large)
+        large = materialize(links.select(F.col("b").alias("a"), F.col("a").alias("b")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         # Smaller neighbours, and the id itself, hang on the smallest of them.
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        after = materialize(small.where("a <> b").distinct())
+        links = materialize(small.where("a <> b").distinct())
         # Both steps kept every link exactly when each id has one neighbour and no root hangs.
-        moved = after.join(links, ["a", "b"], "left_anti").limit(1).count() + links.join(after, ["a", "b"], "left_anti").limit(1).count()
-        links = after
-        if not moved:
+        after = _fingerprint(links)
+        if after == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
                 links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())
+        before = after
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and a 128-bit hash of their set, whatever their order."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
