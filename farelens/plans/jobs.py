@@ -17,6 +17,7 @@ from farelens.operators import (
     distance,
     endpoints,
     fares,
+    legs,
     markets,
     prepare,
     pruning,
@@ -222,6 +223,11 @@ def connecting_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return connections.connecting_traffic(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
 
 
+def leg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tickets_with(spark, tables_dir, "airport_group")
+    return legs.leg_revenue(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
+
+
 # --- endpoints ---------------------------------------------------------------------
 
 
