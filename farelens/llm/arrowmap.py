@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,18 @@ from pyspark.sql import types as T
 BatchStep = Callable[[pa.RecordBatch], Sequence[pa.Array]]
 
 
+def release_memory() -> None:
+    """Hand unused memory of this process back to the system.
+
+    Workers outlive their tasks and would keep the memory of the largest one.  The C
+    library keeps what numpy and tokenizers have freed until it is told to trim, which only
+    glibc offers.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def with_batch_columns(
     df: DataFrame, make_step: Callable[[], BatchStep], fields: Sequence[T.StructField],
     keep: Sequence[str] | None = None,
@@ -30,7 +43,6 @@ def with_batch_columns(
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *step(batch)], names=all_names)
             del batch
-        # Workers outlive their tasks and would keep the memory of the largest batch.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, T.StructType([*kept, *fields]))

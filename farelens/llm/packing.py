@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from farelens.llm.arrowmap import release_memory
 from farelens.llm.subword import encoder
 from farelens.llm.wordhash import groups
 
@@ -139,6 +140,7 @@ def pack_texts(df: DataFrame, tokenizer_path: str, end_id: int, limits: Limits =
             yield _batch(rows, batch_kind)
         # The process may go on with other work; what the next task needs is soon learned.
         encode.forget()
+        release_memory()
 
     batch_kind = to_arrow_type(df.schema[key].dataType)
     return df.select(*columns).mapInArrow(run, PIECES.format(key=kind))
