@@ -24,6 +24,7 @@ from farelens.operators import (
     quality,
     report,
     sampling,
+    traffic_gaps,
 )
 from farelens.operators.prepare import BASE_COLUMNS, KEY
 from farelens.plans import restatement
@@ -228,6 +229,13 @@ def leg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legs.leg_revenue(prepare.valid_carriers(t, DEFAULT_SETTINGS), prepare.analysis_days(t), DEFAULT_SETTINGS)
 
 
+def metro_traffic_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tickets(spark, tables_dir)
+    consolidated = prepare.consolidate_tickets(prepare.valid_carriers(t, DEFAULT_SETTINGS))
+    rates = prepare.daily_rates(consolidated, prepare.analysis_days(t), DEFAULT_SETTINGS)
+    return traffic_gaps.metro_traffic_gaps(rates, _table(spark, tables_dir, "metro_areas"), DEFAULT_SETTINGS)
+
+
 # --- endpoints ---------------------------------------------------------------------
 
 
