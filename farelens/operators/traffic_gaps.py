@@ -31,8 +31,9 @@ TOTALS_WITHIN = 1e-9
 MAX_STEPS = 100
 # The largest change of a factor in one step, as a logarithm.
 LONGEST_STEP = 3.0
-# Origins whose expected traffic is held as a dense matrix at a time.
-ORIGINS_AT_ONCE = 256
+# Origins of one task, whose expected traffic is a dense matrix there.  Each task gives as many
+# sums as there are pairs of equations, so few tasks with many origins shuffle least.
+ORIGINS_PER_TASK = 256
 
 
 def metro_traffic_gaps(rates: DataFrame, metro_areas: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -82,8 +83,9 @@ def _by_origin(cells: DataFrame, dests: dict, bands: dict) -> DataFrame:
     session = cells.sparkSession
     numbered = cells.join(F.broadcast(session.createDataFrame(list(dests.items()), "dest_metro string, dest int")), "dest_metro").join(
         F.broadcast(session.createDataFrame(list(bands.items()), "metro_distance_bucket double, band int")), "metro_distance_bucket")
-    return materialize(numbered.groupBy("origin_metro").agg(F.collect_list(F.struct("dest", "band", "pax_day")).alias("c")).select(
+    origins = materialize(numbered.groupBy("origin_metro").agg(F.collect_list(F.struct("dest", "band", "pax_day")).alias("c")).select(
         F.col("c.dest").alias("dest"), F.col("c.band").alias("band"), F.col("c.pax_day").alias("pax_day")))
+    return origins.coalesce(1 + origins.count() // ORIGINS_PER_TASK)
 
 
 def _fit(origins: DataFrame, n: int) -> np.ndarray:
@@ -118,8 +120,10 @@ def _totals(origins: DataFrame, factors: np.ndarray) -> tuple[float, np.ndarray,
         # Rows 0 to n-1 hold the curvature, the next two the totals, the last the height.
         sums = np.zeros((n + 3, n))
         for batch in batches:
-            for first in range(0, len(batch), ORIGINS_AT_ONCE):
-                _add_origins(sums, batch.slice(first, ORIGINS_AT_ONCE), factors)
+            for first in range(0, len(batch), ORIGINS_PER_TASK):
+                _add_origins(sums, batch.slice(first, ORIGINS_PER_TASK), factors)
+        # The curvature is symmetric: half of it is enough.
+        sums[:n] = np.triu(sums[:n])
         i, j = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(sums[i, j])], names=["i", "j", "s"])
 
@@ -127,7 +131,7 @@ def _totals(origins: DataFrame, factors: np.ndarray) -> tuple[float, np.ndarray,
     sums = np.zeros((n + 3, n))
     sums[found["i"].to_numpy(), found["j"].to_numpy()] = found["s"].to_numpy()
     fitted, actual = sums[n], sums[n + 1]
-    return sums[n + 2, 0] - actual @ factors, fitted, actual, sums[:n]
+    return sums[n + 2, 0] - actual @ factors, fitted, actual, sums[:n] + np.triu(sums[:n], 1).T
 
 
 def _add_origins(sums: np.ndarray, rows: pa.RecordBatch, factors: np.ndarray) -> None:
