@@ -26,7 +26,7 @@ PIECES = "row_key {key}, start long, length long, token_ids binary, example_toke
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold, and how many examples wait to be chosen from."""
+    """What one sequence may hold, and how many examples at least wait to be chosen from."""
 
     tokens: int = 4096
     segments: int = 512
@@ -49,8 +49,9 @@ class Piece:
 def pack(examples: Iterator[tuple[int, int, int]], limits: Limits) -> Iterator[Piece]:
     """Place examples (number, tokens, loss-bearing tokens at their end) into sequences.
 
-    The last examples go into sequences whose lengths are powers of two, which training
-    batches take as they are, so that they need no padding either.
+    The last examples, and those so short that the limit of segments holds, go into
+    sequences whose lengths are powers of two, which training batches take as they are, so
+    that they need no padding either.  Every example has a token or more.
     """
     # Waiting examples: number, start, tokens left, loss-bearing tokens left.
     pool = np.zeros((0, 4), dtype=np.int64)
@@ -58,23 +59,25 @@ def pack(examples: Iterator[tuple[int, int, int]], limits: Limits) -> Iterator[P
     examples, sequence, more = iter(examples), 0, True
     while True:
         waiting = [pool]
-        size = len(pool)
-        while more and size < limits.pool:
+        size, held = len(pool), int(pool[:, 2].sum())
+        while more and (size < limits.pool or held < limits.tokens):
             example = next(examples, None)
             if more := example is not None:
                 waiting.append(np.array([[example[0], 0, example[1], example[2]]]))
-                size += 1
+                size, held = size + 1, held + example[1]
         pool = np.concatenate(waiting)
-        total = int(pool[:, 2].sum())
-        if not total:
+        if not held:
             return
-        room = limits.tokens if total >= limits.tokens else 1 << total.bit_length() - 1
+        # Very short examples reach the limit of segments before they fill a sequence.
+        most = int(np.sort(pool[:, 2])[-limits.segments :].sum())
+        room = limits.tokens if most >= limits.tokens else 1 << most.bit_length() - 1
         left, offset = np.array([room, limits.segments, limits.loss_tokens]), 0
         done = np.zeros(len(pool), dtype=bool)
         while left[0] and left[1] and not done.all():
             demand = np.column_stack([pool[:, 2], np.ones(len(pool), np.int64), pool[:, 3]])
             fits = ~done & (demand <= left).all(axis=1)
-            if fits.any():
+            # The last segment takes what fills the sequence best, cut if need be.
+            if fits.any() and left[1] > 1:
                 at = int(np.argmax(np.where(fits, (demand / whole) @ (left / whole), -1.0)))
                 length = int(pool[at, 2])
             else:
