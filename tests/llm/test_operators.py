@@ -230,11 +230,18 @@ def test_languages_and_rejection(spark, odd_rows):
 def test_every_language_has_a_rejection_ceiling(spark):
     # "xx" has few texts; "zz" has the texts of "xx", so none is ever recognised as its own.
     rows = [(i, _text(i, 8), "en") for i in range(900)] + [(i, "der hund schläft im garten", l) for i in range(4) for l in ("xx", "zz")]
-    models = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), calibration_rows=20)
+    models = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert set(models.ceilings) == {"en", "xx", "zz"} and np.isfinite(list(models.ceilings.values())).all()
     assert models.ceilings["zz"] == max(models.ceilings.values())
 
 
+def test_rejection_ceilings_come_from_every_labelled_text(spark, monkeypatch):
+    df = spark.range(21_000).selectExpr("concat('house ', translate(id, '0123456789', 'abcdefghij')) text", "'en' lang")
+    rated, identify = [], language_id.identify
+    monkeypatch.setattr(language_id, "identify", lambda rows, *a, **k: rated.append(rows.count()) or identify(rows, *a, **k))
+    assert np.isfinite(language_id.train(df).ceilings["en"]) and rated == [21_000]
+
+
 @pytest.mark.parametrize("max_ngrams", [0, 50])
 def test_large_language_models_lose_no_ngram(spark, odd_rows, max_ngrams):
     rows = [(i, _text(i, 8), "en") for i in range(60)] + [(i, "der hund schläft im garten 中文字 中文字典", "de") for i in range(20)]
