@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farelens.llm import cover_tree, decontaminate, jaccard_groups, language_id, packing, quality, sharding, token_store, toxicity, warc
 from farelens.llm.components import connected_components
+from farelens.llm.queries import labelled_texts
 from farelens.llm.subword import PieceEncoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, toxicity string, n_words string, slot string"
@@ -257,6 +258,12 @@ def test_large_language_models_lose_no_ngram(spark, odd_rows, max_ngrams):
     assert np.allclose(*numbers, atol=1e-4, equal_nan=True)
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    documents = spark.range(41_000).selectExpr("id doc_id", "'a text' text")
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")
+    assert labelled_texts(documents, labels, "toxic").count() == 41_000
+
+
 def test_toxic_clauses(spark, odd_rows):
     # "grobnik" is an invented insult.
     rows = [(i, _text(i) + (" you grobniks there." if i % 5 == 0 else "."), int(i % 5 == 0)) for i in range(300)]
