@@ -11,6 +11,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -94,6 +95,16 @@ def test_groups_of_common_shingles_are_paired_in_blocks(spark, monkeypatch):
     assert len({component for _, _, component in whole}) == 61
 
 
+def test_shingles_of_many_texts_need_little_memory_at_a_time():
+    texts = [_text(k, 400) for k in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    tracemalloc.start()
+    n = sum(map(len, jaccard_groups.shingle_sets(batch.column("text"), 5)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 1500 * 396 and peak < 8 * n + (12 << 20)
+
+
 def test_benchmark_overlap(spark, odd_rows):
     item = _text(50, 20)
     rows = [*odd_rows, (20, f"before {item.upper()} after"), (21, " ".join(item.split()[3:13])), (22, " ".join(item.split()[:9])), (23, "x tiny, item! y")]
@@ -115,6 +126,18 @@ def test_piece_encoder_gives_the_ids_of_whole_texts(name, odd_rows):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
+def test_piece_encoder_forgets_rare_words():
+    letters = "abcdefghijklmnop"
+    words = ["".join(letters[k >> s & 15] for s in (16, 12, 8, 4, 0)) for k in range(80_000)]
+    texts = [" ".join(words[k : k + 800]) for k in range(0, len(words), 800)]
+    path = _vocabulary("word_bpe_49k.json")
+    encode = PieceEncoder(path)
+    ids, starts = encode.encode(texts, 2)
+    whole = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a : b - 1].tolist() for a, b in zip(starts[:-1], starts[1:])] == whole
+    assert len(encode._words) < 70_000
+
+
 def test_packing_places_every_id_once(spark, odd_rows):
     limits = packing.Limits(tokens=256, segments=4, loss_tokens=200, pool=8)
     pieces = packing.pack_texts(_docs(spark, odd_rows), _vocabulary("word_bpe_49k.json"), 2, limits).toPandas()
