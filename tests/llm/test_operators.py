@@ -126,6 +126,27 @@ def test_piece_encoder_gives_the_ids_of_whole_texts(name, odd_rows):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_piece_encoder_cuts_only_where_tokens_end(name):
+    """Random runs of characters that join their neighbours in some places and not in others."""
+    pick = random.Random(5)
+    parts = [*" \n\t\r\v\f\x00\x1c\x85\xa0\u2003\u2028\u3000\u200b", *"aZéÉßİıſǰJK×½0７9", *"'.,-<|_=`", "'s", "'re", "'LL", "\u0301", "\u030c", "\u0338",
+             "中", "か", "ж", "Σ", "각", "😀", "word", "Word", " the", " ", " ", "\n", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(_vocabulary(name))
+    whole.encode_special_tokens = True
+    ids, starts = PieceEncoder(_vocabulary(name)).encode(texts, 2)
+    expected = [e.ids + [2] for e in whole.encode_batch(texts, add_special_tokens=False)]
+    wrong = [t for t, a, b, e in zip(texts, starts, starts[1:], expected) if ids[a:b].tolist() != e]
+    assert len(starts) == len(texts) + 1 and not wrong
+
+
+def test_piece_encoder_learns_a_word_once_whatever_marks_follow():
+    encode = PieceEncoder(_vocabulary("word_bpe_49k.json"))
+    encode.encode([" ".join(w + m for w in WORDS for m in (".", ",", "!", "?", ";", ":", ")", "...", ".\n" + w))], 2)
+    assert len(encode._pieces) <= len(WORDS) + 8
+
+
 def test_piece_encoder_forgets_rare_words():
     letters = "abcdefghijklmnop"
     words = ["".join(letters[k >> s & 15] for s in (16, 12, 8, 4, 0)) for k in range(80_000)]
