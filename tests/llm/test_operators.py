@@ -159,6 +159,19 @@ def test_piece_encoder_forgets_rare_words():
     assert len(encode._words) < 70_000
 
 
+def test_piece_encoder_keeps_only_frequent_pieces():
+    letters = "abcdefghijklmnop"
+    words = [" " + "".join(letters[k >> s & 15] for s in (16, 12, 8, 4, 0)) for k in range(240_000)]
+    path = _vocabulary("byte_bpe_50k.json")
+    encode, whole = PieceEncoder(path), Tokenizer.from_file(path)
+    for k in range(0, len(words), 20_000):
+        texts = ["".join(words[k : k + 20_000]), "a frequent word"]
+        ids, starts = encode.encode(texts, 0)
+        assert [ids[a : b - 1].tolist() for a, b in zip(starts[:-1], starts[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert " frequent" in encode._pieces and words[0] not in encode._pieces
+    assert len(encode._pieces) < 180_000
+
+
 def test_packing_places_every_id_once(spark, odd_rows):
     limits = packing.Limits(tokens=256, segments=4, loss_tokens=200, pool=8)
     pieces = packing.pack_texts(_docs(spark, odd_rows), _vocabulary("word_bpe_49k.json"), 2, limits).toPandas()
