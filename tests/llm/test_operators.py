@@ -349,6 +349,13 @@ def test_threats_with_the_person_before_or_after_the_verb(threat, harmless):
     assert grammar.score(threat)[0] >= corpus_pipeline.TOXIC_FROM > grammar.score(harmless)[0]
 
 
+def test_quality_splits_each_text_once(spark, odd_rows):
+    df = _docs(spark, odd_rows)
+    model = quality.train(df.selectExpr("*", "cast(length(text) % 2 AS int) AS quality"))
+    plan = quality.score(df, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_quality_separates_symbols_from_prose(spark, odd_rows):
     rows = [(i, _text(i) if i % 2 else re.sub(" ", "### ", _text(i)), i % 2) for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
